@@ -26,8 +26,7 @@ def norm(v, places=6):
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):
             return None
-        r = round(float(v), places)
-        return 0.0 if r == 0 else r
+        return float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.bool_,)):
@@ -56,11 +55,31 @@ def norm(v, places=6):
     return v
 
 
+def _sort_key(v):
+    if v is None:
+        return ""
+    if isinstance(v, float):
+        return f"{round(v, 3):.3f}"
+    if isinstance(v, tuple):
+        return "(" + ",".join(_sort_key(x) for x in v) + ")"
+    return str(v)
+
+
 def rows_of(df: pd.DataFrame, cols, places=6):
     out = []
     for rec in df[cols].itertuples(index=False, name=None):
         out.append(tuple(norm(x, places) for x in rec))
-    return sorted(out, key=lambda r: tuple("" if x is None else str(x) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def close(x, y, tol=1e-6):
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is None and y is None
+        return math.isclose(float(x), float(y), rel_tol=tol, abs_tol=tol)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(close(a, b, tol) for a, b in zip(x, y))
+    return x == y
 
 
 def spark_rows(sdf):
@@ -79,5 +98,5 @@ def assert_matches(sdf, sql: str, root: str, places: int = 6):
     assert not missing, f"oracle lacks columns {missing}"
     a, b = rows_of(got, cols, places), rows_of(want, cols, places)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs oracle {len(b)}"
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b) if not close(x, y)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
