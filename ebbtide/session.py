@@ -53,3 +53,34 @@ def work_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd-checkpoints")
     return path.rstrip("/")
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers.
+
+    Pandas UDFs defined in the package are pickled by reference, so executors
+    must import it.  When the package is not installed on the cluster, a zip of
+    it is written once to the shared work folder and added with
+    ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{work_dir(spark)}/pkg"
+    os.makedirs(target, exist_ok=True)
+    path = f"{target}/ebbtide.zip"
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(path)
+    _shipped.add(sc.applicationId)
