@@ -46,5 +46,15 @@ class Snapshot:
             _written[key] = path
         return self.spark.read.parquet(path)
 
+    def model(self, name: str, fit: Callable[[], object], loader) -> object:
+        """Fit a model once per session, save it under ``models/<name>`` and
+        return the reloaded model."""
+        key = (self.spark.sparkContext.applicationId, self.root, "models/" + name)
+        path = self.path("models/" + name)
+        if key not in _written:
+            fit().write().overwrite().save(path)
+            _written[key] = path
+        return loader.load(path)
+
     def forget(self, name: str) -> None:
         _written.pop((self.spark.sparkContext.applicationId, self.root, name), None)
