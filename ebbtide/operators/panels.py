@@ -44,15 +44,16 @@ def _file_partials(posts: DataFrame, grain: str, metrics: list[str]) -> DataFram
     ).agg(*aggs)
 
 
-def period_panel(posts: DataFrame, source_files: DataFrame, grain: str = "week",
-                 monthly_rules: bool = False) -> DataFrame:
-    """Engagement metrics per community and period.
-
-    ``grain`` is ``"week"`` (Monday-based) or ``"month"``.  With
-    ``monthly_rules`` a file must also carry the four monthly metric columns;
-    otherwise an absent metric column counts as 0 (false) in its rows.
+def panel_state(posts: DataFrame, source_files: DataFrame, grain: str = "week",
+                monthly_rules: bool = False) -> DataFrame:
+    """Additive per-(community, period) state: id counts, metric sums and
+    non-null counts, nsfw counts, after all per-file rules.
+
+    Every rule is decided within one file, so the state of a set of files is
+    the sum of the states of its parts; incremental jobs merge states by
+    adding them.
     """
-    metrics = _SUMMED if not monthly_rules else ["num_comments", "score", "upvote_ratio"]
+    metrics = _metrics(monthly_rules)
     layouts = file_layouts(source_files).filter(
         "monthly_usable" if monthly_rules else "accepted")
     layouts = broadcast_if_bounded(
@@ -77,29 +78,61 @@ def period_panel(posts: DataFrame, source_files: DataFrame, grain: str = "week",
             .otherwise(F.lit(0))
         eff[f"c_{m}"] = F.when(F.col(f"has_{m}"), F.col(f"c_{m}")).otherwise(F.col("n_rows"))
     resolved = resolved.withColumns(eff)
-    sums = {m: F.sum(f"s_{m}") for m in metrics}
-    counts = {m: F.sum(f"c_{m}") for m in metrics}
+    return resolved.groupBy("community", "period").agg(
+        *[F.sum(c).alias(c) for c in _state_columns(metrics)])
+
+
+def _metrics(monthly_rules: bool) -> list[str]:
+    return _SUMMED if not monthly_rules else ["num_comments", "score", "upvote_ratio"]
+
+
+def _state_columns(metrics: list[str]) -> list[str]:
+    return ["n_ids", "n_nsfw"] + [f"{k}_{m}" for m in metrics for k in ("s", "c")]
+
 
+def add_states(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Sum two panel states key by key (keys of either side kept)."""
+    cols = [c for c in a.columns if c not in ("community", "period")]
+    return a.unionByName(b).groupBy("community", "period").agg(
+        *[F.sum(c).alias(c) for c in cols])
+
+
+def panel_from_state(state: DataFrame, grain: str = "week", monthly_rules: bool = False
+                     ) -> DataFrame:
+    """Panel metrics from a state: totals are sums, means are sum / count."""
     def mean(m):
-        return F.try_divide(sums[m].cast("double"), counts[m])
+        return F.try_divide(F.col(f"s_{m}").cast("double"), F.col(f"c_{m}"))
 
     period_col = "year_month" if grain == "month" else "year_week"
-    out = resolved.groupBy("community", F.col("period").alias(period_col)).agg(
-        F.sum("n_ids").alias("post_count"),
-        sums["num_comments"].alias("total_comments"),
+    out = state.select(
+        "community", F.col("period").alias(period_col),
+        F.col("n_ids").alias("post_count"),
+        F.col("s_num_comments").alias("total_comments"),
         mean("num_comments").alias("avg_comments_per_post"),
-        sums["score"].alias("total_score"),
+        F.col("s_score").alias("total_score"),
         mean("score").alias("avg_score"),
         mean("upvote_ratio").alias("avg_upvote_ratio"),
-        *([sums["num_awards"].alias("total_awards"),
-           sums["num_crossposts"].alias("total_crossposts"),
+        *([F.col("s_num_awards").alias("total_awards"),
+           F.col("s_num_crossposts").alias("total_crossposts"),
            mean("subscribers").alias("avg_subscribers")] if not monthly_rules else []),
-        F.sum("n_nsfw").alias("nsfw_count"),
+        F.col("n_nsfw").alias("nsfw_count"),
     )
     cols = MONTHLY_PANEL_COLUMNS if monthly_rules else WEEKLY_PANEL_COLUMNS
     return out.select(*cols)
 
 
+def period_panel(posts: DataFrame, source_files: DataFrame, grain: str = "week",
+                 monthly_rules: bool = False) -> DataFrame:
+    """Engagement metrics per community and period.
+
+    ``grain`` is ``"week"`` (Monday-based) or ``"month"``.  With
+    ``monthly_rules`` a file must also carry the four monthly metric columns;
+    otherwise an absent metric column counts as 0 (false) in its rows.
+    """
+    return panel_from_state(panel_state(posts, source_files, grain, monthly_rules),
+                            grain, monthly_rules)
+
+
 def weekly_panel(posts: DataFrame, source_files: DataFrame) -> DataFrame:
     """Ten engagement metrics per community and Monday-based week, bots dropped."""
     return period_panel(posts, source_files, "week")
