@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.operators.scaling import fit_scaler, scaled_array
+from ebbtide.operators.scaling import fit_scaler, scaled_array, z_scores_sql
 from ebbtide.operators.splits import SPLIT_CTES
 from ebbtide.schema import FEATURES_28
 
@@ -120,3 +120,25 @@ grid AS (
 )"""
 
 DENSE_ENGAGEMENT_GRID_SQL = f"WITH {GRID_CTES}\nSELECT * FROM grid"
+
+ENGAGEMENT_PIVOT_SQL = f"""WITH {SPLIT_CTES},
+names AS (SELECT DISTINCT community AS name FROM community_list),
+weeks AS (SELECT DISTINCT year_week FROM model)
+SELECT w.year_week,
+       map_from_entries(list(struct_pack(k := n.name,
+                                         v := CAST(coalesce(m.engagement, 0) AS BIGINT))
+                             ORDER BY n.name)) AS engagement
+FROM weeks w CROSS JOIN names n
+LEFT JOIN model m ON m.year_week = w.year_week AND m.community = n.name
+GROUP BY w.year_week"""
+
+NODE_SNAPSHOTS_SQL = f"""WITH {GRID_CTES},
+scaled AS (
+    SELECT community, year_week, is_collapsed, [{z_scores_sql("TRUE")}] AS features
+    FROM model
+)
+SELECT g.year_week, g.community,
+       coalesce(s.features, list_transform(range({len(FEATURES_28)}), lambda i: 0.0))
+           AS features,
+       CAST(coalesce(s.is_collapsed, 0) AS INTEGER) AS label, g.observed
+FROM grid g LEFT JOIN scaled s ON g.year_week = s.year_week AND g.community = s.community"""

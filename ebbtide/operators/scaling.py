@@ -69,7 +69,9 @@ def weight_map(weights: DataFrame) -> dict[int, float]:
     return {r["label"]: r["weight"] for r in weights.collect()}
 
 
-def _z_sql(stats_from: str):
+def z_scores_sql(stats_from: str) -> str:
+    """DuckDB list items z-scoring the 28 predictors with moments of the rows
+    matching ``stats_from`` (a deviation of 0 becomes 1)."""
     return ", ".join(
         f"(CAST({c} AS DOUBLE) - avg(CAST({c} AS DOUBLE)) FILTER (WHERE {stats_from}) OVER ())"
         f" / coalesce(nullif(stddev_pop(CAST({c} AS DOUBLE)) FILTER (WHERE {stats_from}) OVER (),"
@@ -78,7 +80,7 @@ def _z_sql(stats_from: str):
 
 STANDARDIZED_FEATURES_SQL = f"""WITH {SPLIT_CTES}
 SELECT m.community, m.year_week, r.split,
-       [{_z_sql("r.split = 'train'")}] AS features,
+       [{z_scores_sql("r.split = 'train'")}] AS features,
        m.is_collapsed AS label
 FROM model m JOIN row_split r ON m.community = r.community AND m.year_week = r.year_week"""
 

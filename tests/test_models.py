@@ -193,3 +193,24 @@ def test_importances_sum_to_one(spark, sf01):
     assert len(vals) == 28 and min(vals) >= 0 and math.isclose(sum(vals), 1.0, abs_tol=1e-9)
     top = mj.top_features(spark, sf01).collect()
     assert [r.rank for r in top] == list(range(1, 11))
+
+
+def test_risk_timeline_covers_every_model_week(spark, sf01):
+    timeline = mj.collapse_risk_timeline(spark, sf01)
+    from ebbtide.jobs import panel as pj
+    model = pj.model_table(spark, sf01).select("community", "year_week", "is_collapsed")
+    keys = ["community", "year_week"]
+    assert timeline.count() == model.count()
+    joined = timeline.join(model.withColumnRenamed("is_collapsed", "flag"), keys)
+    assert joined.count() == model.count()
+    assert joined.filter((F.col("flag") != F.col("is_collapsed"))
+                         | (F.col("warning") != (F.col("probability") > 0.5))
+                         | (F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    test_scores = mj.fit_boosted_risk(spark, sf01).select(*keys, F.col("probability").alias("p"))
+    same = timeline.filter(F.col("split") == "test").join(test_scores, keys)
+    assert same.count() == test_scores.count()
+    assert same.filter(F.abs(F.col("p") - F.col("probability")) > 1e-12).count() == 0
+    spans = {r.community: (r.first_flagged, r.last_flagged)
+             for r in pj.collapse_spans(spark, sf01).collect()}
+    for r in timeline.select("community", "first_flagged", "last_flagged").distinct().collect():
+        assert spans.get(r.community, (None, None)) == (r.first_flagged, r.last_flagged)

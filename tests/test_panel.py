@@ -30,6 +30,8 @@ CASES = [
     ("class_weights", panel.class_weights, scaling.CLASS_WEIGHTS_SQL),
     ("node_index", panel.node_index, reshape.NODE_INDEX_SQL),
     ("dense_engagement_grid", panel.dense_engagement_grid, reshape.DENSE_ENGAGEMENT_GRID_SQL),
+    ("engagement_pivot", panel.engagement_pivot, reshape.ENGAGEMENT_PIVOT_SQL),
+    ("node_snapshots", panel.node_snapshots, reshape.NODE_SNAPSHOTS_SQL),
 ]
 
 
