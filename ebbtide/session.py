@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_local_dirs: dict[str, str] = {}
+
 
 def get_session(master: str | None = None, app: str = "ebbtide",
                 shuffle_partitions: int | None = None) -> SparkSession:
@@ -44,12 +46,13 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="ebbtide-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        # Core settings cannot change in a running session, so the local
+        # folder is kept here, one per application.
+        path = _local_dirs.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="ebbtide-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd-checkpoints")
     return path.rstrip("/")
