@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.functions.scores import MULTI_LABEL_MODEL
 from ebbtide.jobs.panel import flags_table, snap, weekly_panel_table
 from ebbtide.jobs.store import Snapshot
-from ebbtide.operators import collapse, text
+from ebbtide.operators import collapse, inference, text
 from ebbtide.schema import KEYS
 
 SAMPLE_SIZE = 100
@@ -115,3 +116,22 @@ def state_text_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean toxicity and drift of healthy against collapsed weeks."""
     s = snap(spark, root)
     return text.state_text_profile(flags_table(s), weekly_toxicity_of(s), drift_of(s))
+
+
+def score_post_texts(spark: SparkSession, root: str, load_classifier,
+                     model: str = MULTI_LABEL_MODEL, on_error: str = "raise") -> DataFrame:
+    """Run a pretrained toxicity classifier over every eligible text, cut to
+    its first 400 words; the result has the layout of ``post_scores``.
+
+    ``load_classifier`` is a loader such as ``inference.onnx_classifier(...)``.
+    """
+    texts = text.truncated_texts(eligible_of(snap(spark, root)))
+    return inference.score_texts(texts, load_classifier, model, on_error=on_error)
+
+
+def embed_post_texts(spark: SparkSession, root: str, load_encoder,
+                     model: str = "sentence-encoder") -> DataFrame:
+    """Encode every eligible text, cut to its first 400 words, with a
+    pretrained sentence encoder; the result has the layout of ``post_vectors``."""
+    texts = text.truncated_texts(eligible_of(snap(spark, root)))
+    return inference.embed_texts(texts, load_encoder, model)
