@@ -1,8 +1,8 @@
 """Per-snapshot store of derived tables.
 
 A derived table (panel, model table, edges, ...) is written as Parquet under
-``<work dir>/snapshots/<snapshot id>/<name>`` the first time a job in this
-session needs it and read back afterwards.  Reading it back cuts the lineage,
+``<work dir>/snapshots/<application id>/<snapshot id>/<name>`` the first time
+a job in this session needs it and read back afterwards.  Reading it back cuts the lineage,
 so later jobs neither recompute the post scan nor carry its plan.
 """
 
@@ -34,8 +34,12 @@ class Snapshot:
         return self._tables
 
     def path(self, name: str) -> str:
+        """Folder of derived table ``name``, private to this application, so
+        concurrent or later sessions over the same input never read or
+        overwrite each other's tables."""
         digest = hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        return f"{work_dir(self.spark)}/snapshots/{digest}/{name}"
+        app = self.spark.sparkContext.applicationId
+        return f"{work_dir(self.spark)}/snapshots/{app}/{digest}/{name}"
 
     def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write ``build()`` once per session as table ``name`` and read it back."""
