@@ -81,7 +81,13 @@ class PanelStore:
 
     # ---------------------------------------------------------------- writes
     def _overwrite_buckets(self, df: DataFrame, path: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Replace the given buckets' partitions, one file per bucket.
+
+        State rows are per community-week, not per post, so gathering each
+        bucket into one task is cheap and keeps the store from filling with
+        one small file per write task and bucket."""
+        (df.repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(path))
 
     def merge(self, posts: DataFrame, source_files: DataFrame, merge_id: int,
