@@ -40,7 +40,10 @@ def test_matches_sql(spark, sf01, name, job, sql):
     assert_matches(job(spark, sf01), sql, sf01)
 
 
-@pytest.mark.parametrize("name,job,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
+ODD_CASES = CASES[:8] + [c for c in CASES if c[0] in ("engagement_pivot", "node_snapshots")]
+
+
+@pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_matches_sql_odd(spark, name, job, sql):
     from tests.conftest import data_root
     root = data_root("odd")
