@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -52,38 +54,32 @@ def work_dir(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} must name a folder shared by all executors")
         # Core settings cannot change in a running session, so the local
         # folder is kept here, one per application.
-        path = _local_dirs.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="ebbtide-"))
+        if sc.applicationId not in _local_dirs:
+            _local_dirs[sc.applicationId] = tempfile.mkdtemp(prefix="ebbtide-")
+        path = _local_dirs[sc.applicationId]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd-checkpoints")
     return path.rstrip("/")
 
 
-_shipped: set[str] = set()
+# The zip that each application serves to its executors; removed at exit.
+_shipped: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers.
 
-    Pandas UDFs defined in the package are pickled by reference, so executors
-    must import it.  When the package is not installed on the cluster, a zip of
-    it is written once to the shared work folder and added with
-    ``addPyFile``.
+    Pandas and Arrow functions defined in the package are pickled by
+    reference, so executors must import it.  A zip of the package is built on
+    the driver and handed to ``addPyFile``, which serves it to every executor,
+    so it works whatever kind of store the shared folders are on.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{work_dir(spark)}/pkg"
-    os.makedirs(target, exist_ok=True)
-    path = f"{target}/ebbtide.zip"
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(path)
-    _shipped.add(sc.applicationId)
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.TemporaryDirectory(prefix="ebbtide-")
+    sc.addPyFile(shutil.make_archive(
+        os.path.join(folder.name, "ebbtide"), "zip",
+        root_dir=os.path.dirname(package), base_dir=os.path.basename(package)))
+    _shipped[sc.applicationId] = folder
