@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm import bpe, mixing, passages, secrets
+from ebbtide.llm import bpe, mixing, passages, quality, secrets
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -52,3 +52,13 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of each document, with every fifth held out of the fit."""
+    docs = _documents(spark, root).select("doc_id", "text")
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels))
+    return scored.select(
+        "doc_id", quality.held_out("doc_id").alias("held_out"), "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
