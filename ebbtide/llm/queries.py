@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm import bpe, mixing, passages, quality, secrets
+from ebbtide.llm import bpe, minhash, mixing, near_vectors, nearest, passages, quality, secrets
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
 
 
+def _embeddings(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+
+
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How often each document enters a mixture of 1.5 times the corpus, with
     sources weighing 5, 2 and 1 in turn and repeated at most twice."""
@@ -62,3 +66,19 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", quality.held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate documents, and the one of each that stays."""
+    return minhash.near_duplicates(_documents(spark, root)).drop("text_key")
+
+
+def vector_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.9."""
+    return near_vectors.near_vectors(_embeddings(spark, root))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth."""
+    vectors = _embeddings(spark, root)
+    return nearest.nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
