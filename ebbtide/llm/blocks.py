@@ -103,7 +103,7 @@ def window_hash(items: np.ndarray, length: int) -> np.ndarray:
     return done[:n]
 
 
-def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
+def range_cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
     """Where each range begins in ascending keys."""
     starts = [(i << 64) // ranges for i in range(ranges)]
     return np.append(np.searchsorted(keys, np.array(starts, np.uint64)), len(keys))
@@ -116,7 +116,7 @@ def ask(block: int, ranges: int, keys: np.ndarray, notes: np.ndarray,
     ``state`` comes back with the answers, so that the next step need not
     work it out again.
     """
-    cuts = _cuts(keys, ranges)
+    cuts = range_cuts(keys, ranges)
     full = [i for i in range(ranges) if cuts[i] < cuts[i + 1]]
     rows = [(i, keys[cuts[i]:cuts[i + 1]].tobytes(), notes[cuts[i]:cuts[i + 1]].tobytes())
             for i in full]
@@ -160,7 +160,7 @@ def asked(questions: pa.Table, note_type) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def answers_for(answers: pa.Table, keys: np.ndarray, ranges: int, value_type=bool) -> np.ndarray:
     """The answers about ascending distinct keys, in the order of the keys."""
-    cuts = _cuts(keys, ranges)
+    cuts = range_cuts(keys, ranges)
     out = np.zeros(len(keys), value_type)
     for r, bits in zip(answers["range"].to_pylist(), answers["bits"]):
         if r >= 0:
