@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +35,14 @@ ANSWERS = "block int, range int, bits binary"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+#: Bytes of text whose words are hashed at a time.
+PIECE = 1 << 20
+_BASE = 0xD1342543DE82EF93
+_BYTES = np.random.default_rng(3).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_FOLDED = _BYTES.copy()
+_FOLDED[ord("A"):ord("Z") + 1] = _BYTES[ord("a"):ord("z") + 1]
+_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+
 
 def text_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
     """Deal documents into blocks; returns ``(block, doc_id, text)`` and the
@@ -59,23 +67,44 @@ def ordered(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-class WordHashes(dict):
-    """64-bit hash of each word seen so far."""
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``n - 1``, modulo 2^64."""
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+@lru_cache(maxsize=2)
+def _places(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """A factor for each place in a text, and its inverse."""
+    return _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
 
 
 def word_hashes(texts: pa.ChunkedArray, lower: bool = False) -> list[np.ndarray]:
     """Hashes of the white-space separated words of each text; ``lower``
-    folds the letters A to Z."""
-    hashes = WordHashes()
-    out = []
-    for text in texts.cast(pa.binary()):
-        words = text.as_py()
-        words = (words.lower() if lower else words).split()
-        out.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+    folds the letters A to Z.
+
+    Sums over all bytes before each place give the sum over any word, which
+    is then moved to place 0, so equal words get equal hashes.
+    """
+    values = _FOLDED if lower else _BYTES
+    out: list[np.ndarray] = []
+    held: list[bytes] = []
+    size = 0
+    for i, text in enumerate(texts.cast(pa.binary()), 1):
+        held.append(text.as_py())
+        size += len(held[-1]) + 1
+        if size < PIECE and i < len(texts):
+            continue
+        data = np.frombuffer(b" ".join([b"", *held, b""]), np.uint8)
+        up, down = _places(max(PIECE, 1 << (len(data) - 1).bit_length()))
+        edges = np.flatnonzero(_SPACE[data[1:]] != _SPACE[data[:-1]]) + 1
+        sums = np.cumsum(values[data] * up[:len(data)])
+        words = (sums[edges[1::2] - 1] - sums[edges[::2] - 1]) * down[edges[::2]]
+        words = pair_hash(words, words)
+        ends = np.cumsum([len(t) + 1 for t in held])
+        out += np.split(words, np.searchsorted(edges[::2], ends[:-1]))
+        held, size = [], 0
     return out
 
 

@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm import bpe, minhash, mixing, near_vectors, nearest, passages, quality, secrets
+from ebbtide.llm import (
+    bpe,
+    byte_strings,
+    minhash,
+    mixing,
+    near_vectors,
+    nearest,
+    passages,
+    quality,
+    secrets,
+    suffix_tree,
+)
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +93,15 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth."""
     vectors = _embeddings(spark, root)
     return nearest.nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document under a suffix tree of the corpus."""
+    return suffix_tree.score_texts(_documents(spark, root))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes left in each document without strings of 100 bytes seen before."""
+    cleaned = byte_strings.remove_repeated_strings(_documents(spark, root))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                          F.sha2("kept", 256).alias("kept_sha256"))
