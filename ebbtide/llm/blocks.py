@@ -36,7 +36,7 @@ ANSWERS = "block int, range int, bits binary"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 #: Bytes of text whose words are hashed at a time.
-PIECE = 1 << 20
+PIECE = 1 << 17
 _BASE = 0xD1342543DE82EF93
 _BYTES = np.random.default_rng(3).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED = _BYTES.copy()
@@ -44,21 +44,24 @@ _FOLDED[ord("A"):ord("Z") + 1] = _BYTES[ord("a"):ord("z") + 1]
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-def text_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+def text_blocks(docs: DataFrame, id_col: str, text_col: str,
+                range_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """Deal documents into blocks; returns ``(block, doc_id, text)`` and the
-    number of blocks, which is also the number of key ranges.
+    number of key ranges, one for each ``range_bytes`` of text.
 
-    Null texts become empty ones.  The number follows the size of the texts,
-    and is at least the session's number of shuffle partitions.
+    Null texts become empty ones.  There are at least as many blocks and ranges
+    as the session has shuffle partitions.
     """
     spark = docs.sparkSession
     ship_package(spark)
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    n = max(math.ceil(size / BLOCK_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(math.ceil(size / BLOCK_BYTES), least)
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
         F.pmod(F.xxhash64(F.col(id_col), text), F.lit(n)).cast("int").alias("block"),
-        F.col(id_col).cast("long").alias("doc_id"), text.alias("text")), n
+        F.col(id_col).cast("long").alias("doc_id"),
+        text.alias("text")), max(math.ceil(size / range_bytes), least)
 
 
 def ordered(block: pa.Table) -> pa.Table:
@@ -108,6 +111,16 @@ def word_hashes(texts: pa.ChunkedArray, lower: bool = False) -> list[np.ndarray]
     return out
 
 
+def byte_window_hash(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` bytes, from sums as in ``word_hashes``."""
+    up, down = _places(max(PIECE, 1 << len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * up[:len(data)], out=sums[1:])
+    out = sums[length:] - sums[:-length]
+    out *= down[:len(out)]
+    return pair_hash(out, out)
+
+
 def pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash of two hashes, order kept."""
     x = left * _MULTIPLIER
@@ -159,7 +172,7 @@ def ask(block: int, ranges: int, keys: np.ndarray, notes: np.ndarray,
     })
 
 
-def resolve(questions: DataFrame, answer_range: Callable[[pa.Table], list[np.ndarray]]) -> DataFrame:
+def resolve(questions: DataFrame, ranges: int, answer_range: Callable[[pa.Table], list[np.ndarray]]) -> DataFrame:
     """Answer the questions of each range.
 
     ``answer_range`` gets the question rows of all blocks about one range and
@@ -176,7 +189,10 @@ def resolve(questions: DataFrame, answer_range: Callable[[pa.Table], list[np.nda
             "bits": pa.array([*(v.tobytes() for v in packed), *state["keys"].to_pylist()], pa.binary()),
         })
 
-    return questions.groupBy("range").applyInArrow(run, ANSWERS)
+    # A number of partitions that is set here is not lowered for small rows,
+    # which may stand for much work.
+    dealt = questions.repartition(ranges, "range")
+    return dealt.groupBy("range").applyInArrow(run, ANSWERS)
 
 
 def asked(questions: pa.Table, note_type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -233,12 +249,14 @@ def anchors(grams: np.ndarray, width: int, valid: np.ndarray) -> tuple[np.ndarra
     """Choose from each window of ``width`` grams the one with the smallest hash.
 
     Equal windows choose equal grams, so a window can only repeat if its
-    anchor does, and far fewer grams than windows are anchors.  Returns the
-    anchor's hash for each window and which grams are an anchor of a
-    ``valid`` window.
+    anchor does, and far fewer grams than windows are anchors.  Returns a key
+    for the anchor of each window, and the keys of all grams that are an anchor
+    of a ``valid`` window.  Keys are hashed anew, as the smallest hashes would
+    all fall into the first key ranges.
     """
     low = sliding(grams, width, np.minimum)
     shown = np.where(valid, low, np.uint64(0))
     pad = np.zeros(width - 1, np.uint64)
     high = sliding(np.concatenate([pad, shown, pad]), width, np.maximum)
-    return low, high == grams
+    chosen = grams[high == grams]
+    return pair_hash(low, low), pair_hash(chosen, chosen)

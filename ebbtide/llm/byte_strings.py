@@ -25,12 +25,14 @@ from pyspark.sql import DataFrame
 from ebbtide.llm import blocks
 
 LENGTH = 100
-#: Texts are hashed in pieces of at least so many bytes, to bound memory.
-PIECE = 2 << 20
+#: Texts are hashed in pieces of at least so many bytes, which fit in a cache.
+PIECE = 1 << 17
+#: Bytes of text for each key range.  A range sorts up to as many bytes itself,
+#: and takes some 80 bytes of memory for each.
+RANGE_BYTES = 4 << 20
 
 _KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 _LAST_ID = np.iinfo(np.int64).max
-_BYTE_HASHES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64)
 #: Where a distinct stretch first occurs: its document, its start there, its size.
 _ORIGIN = np.dtype([("doc_id", np.int64), ("start", np.int64), ("size", np.int32)])
 #: A stretch in the block's text: its start, its windows, its distinct content
@@ -64,10 +66,11 @@ def common_prefixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
 
     before = text[order - 1]
     by_symbol = np.argsort(before, kind="stable")
-    extended = np.empty(n, np.int64)  # row of the suffix that is one byte longer
-    extended[by_symbol] = np.arange(n)
+    by_symbol = by_symbol.astype(np.int32)
+    extended = np.empty(n, np.int32)  # row of the suffix that is one byte longer
+    extended[by_symbol] = np.arange(n, dtype=np.int32)
     same = before[by_symbol[1:]] == before[by_symbol[:-1]]
-    previous, following = np.full(n, -1), np.full(n, n)
+    previous, following = np.full(n, -1, np.int32), np.full(n, n, np.int32)
     previous[by_symbol[1:][same]] = by_symbol[:-1][same]
     following[by_symbol[:-1][same]] = by_symbol[1:][same]
 
@@ -108,7 +111,7 @@ def _sort_deeper(order: np.ndarray, starts: np.ndarray, depth: int) -> None:
         by_key = np.argsort(key)
         order[open_rows], key = suffix[by_key], key[by_key]
         starts[open_rows[1:]] |= key[1:] != key[:-1]
-        rank[order[open_rows]] = np.maximum.accumulate(np.where(starts, np.arange(n), 0))[open_rows]
+        rank[order[open_rows]] = np.maximum.accumulate(np.where(starts[open_rows], open_rows, 0))
         width *= 2
 
 
@@ -126,24 +129,23 @@ def _pieces(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def _anchored(data: np.ndarray, ends: np.ndarray, length: int):
-    """Hashes of all short pieces, the anchor of each window of ``length``
-    bytes, which windows lie in one document, and which pieces are anchors."""
+    """Key of the anchor of each window of ``length`` bytes, which windows lie
+    in one document, and the keys of their anchors."""
     gram = max(4, length // 5)
-    grams = blocks.window_hash(_BYTE_HASHES[data], gram)
+    grams = blocks.byte_window_hash(data, gram)
     starts = np.arange(max(0, len(data) - length + 1))
     valid = starts + length <= ends[:len(starts)]
     if not valid.any():
-        return grams, grams[:0], valid[:0], np.zeros(len(grams), bool)
+        return grams[:0], valid[:0], grams[:0]
     of_window, chosen = blocks.anchors(grams, length - gram + 1, valid)
-    return grams, of_window, valid, chosen
+    return of_window, valid, chosen
 
 
 def _seeds(table: pa.Table, length: int, ranges: int) -> pa.Table:
     """Ask which anchors occur more than once."""
     chosen = [np.zeros(0, np.uint64)]
     for _, data, ends in _pieces(table):
-        grams, _, _, anchor = _anchored(data, ends, length)
-        chosen.append(grams[anchor])
+        chosen.append(_anchored(data, ends, length)[2])
     keys, n = np.unique(np.concatenate(chosen), return_counts=True)
     return blocks.ask(table["block"][0].as_py(), ranges, keys, n > 1, keys.tobytes())
 
@@ -158,7 +160,7 @@ def _stretches(table: pa.Table, answers: pa.Table, length: int, ranges: int) ->
     contents: dict[bytes, int] = {}
     anchor_of, origins, found = [], [], []
     for at, data, ends in _pieces(table):
-        _, of_window, valid, _ = _anchored(data, ends, length)
+        of_window, valid, _ = _anchored(data, ends, length)
         if not len(keys) or not valid.any():
             continue
         place = np.minimum(np.searchsorted(keys, of_window), len(keys) - 1)
@@ -199,7 +201,7 @@ def _repeats(questions: pa.Table, length: int) -> list[np.ndarray]:
     block = np.repeat(questions["block"].to_numpy(), [len(o) for o in origins])
     origin = np.concatenate(origins)
     ends = [np.cumsum(o["size"]) for o in origins]
-    texts = [data.as_py()[e - s:e] for data, end, o in zip(questions["keys"], ends, origins)
+    texts = [data[e - s:e] for data, end, o in zip(questions["keys"].to_pylist(), ends, origins)
              for e, s in zip(end.tolist(), o["size"].tolist())]
     # Of equal stretches of several blocks, all but the earliest are repeats.
     earliest: dict[bytes, int] = {}
@@ -212,22 +214,22 @@ def _repeats(questions: pa.Table, length: int) -> list[np.ndarray]:
     first_answer = np.cumsum(windows) - windows
     out = np.ones(windows.sum(), bool)
     size = origin["size"][kept].astype(np.int64)
-    stretch = np.repeat(np.arange(len(kept)), size)
     offset = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
     order, parted = common_prefixes(np.frombuffer(b"".join(earliest), np.uint8), length)
-    group = np.cumsum(parted)
-    real = order < len(stretch)  # all but the end mark
-    order, group = order[real], group[real]
-    whole = offset[order] < windows[kept][stretch[order]]
-    order, group = order[whole], group[whole]
-    source = kept[stretch[order]]
-    start = origin["start"][source] + offset[order]
+    # Each window's place among all starts, by document and then position.
     age = np.empty(len(by_age), np.int64)
     ids = np.stack([origin["doc_id"][by_age], block[by_age]])
     age[by_age] = np.cumsum(np.append(False, (ids[:, 1:] != ids[:, :-1]).any(axis=0)))
-    ranked = np.lexsort((start, age[source], group))
-    later = np.append(False, group[ranked][1:] == group[ranked][:-1])
-    out[(first_answer[source] + offset[order])[ranked]] = later
+    place = np.repeat((age << 40 | origin["start"])[kept], size) + offset
+    place[offset >= np.repeat(windows[kept], size)] = _LAST_ID  # too near the end
+    place = np.append(place, _LAST_ID)[order]
+    groups = np.flatnonzero(parted)
+    earliest_place = np.repeat(np.minimum.reduceat(place, groups), np.diff(np.append(groups, len(place))))
+    later = np.empty(len(place), bool)
+    later[order] = place != earliest_place
+    answers = np.split(later[:-1], np.cumsum(size)[:-1])
+    for i, answer in zip(kept.tolist(), answers):
+        out[first_answer[i]:first_answer[i] + windows[i]] = answer[:windows[i]]
     return np.split(out, np.cumsum([(o["size"] - length + 1).sum() for o in origins])[:-1])
 
 
@@ -282,12 +284,12 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     nothing.  Rows without id count as the last documents.  Of rows with the
     same id, one counts as the earlier.  Other columns are not read.
     """
-    texts, ranges = blocks.text_blocks(docs, id_col, text_col)
+    texts, ranges = blocks.text_blocks(docs, id_col, text_col, RANGE_BYTES)
     by_block = texts.groupBy("block")
     questions = by_block.applyInArrow(lambda t: _seeds(blocks.ordered(t), length, ranges), blocks.QUESTIONS)
-    answers = blocks.resolve(questions, blocks.repeated)
+    answers = blocks.resolve(questions, ranges, blocks.repeated)
     questions = by_block.cogroup(answers.groupBy("block")).applyInArrow(
         lambda t, a: _stretches(blocks.ordered(t), a, length, ranges), blocks.QUESTIONS)
-    answers = blocks.resolve(questions, lambda q: _repeats(q, length))
+    answers = blocks.resolve(questions, ranges, lambda q: _repeats(q, length))
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(
         lambda t, a: _kept(blocks.ordered(t), a, length), _KEPT)

@@ -55,7 +55,7 @@ class _Block:
         if not self.valid.any():
             return grams[:0], np.zeros(0, bool), grams[:0]
         of_window, chosen = blocks.anchors(grams, self.window - length + 1, self.valid)
-        keys, n = np.unique(grams[chosen], return_counts=True)
+        keys, n = np.unique(chosen, return_counts=True)
         return keys, n > 1, of_window
 
     def pieces(self, length: int, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,10 +154,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     by_block = texts.groupBy("block")
     questions = by_block.applyInArrow(first_questions, blocks.QUESTIONS)
     for step in range(1, len(lengths) + 1):
-        answers = blocks.resolve(questions, blocks.repeated)
+        answers = blocks.resolve(questions, ranges, blocks.repeated)
         questions = by_block.cogroup(answers.groupBy("block")).applyInArrow(
             questions_at(step), blocks.QUESTIONS)
-    answers = blocks.resolve(questions, _earlier_elsewhere)
+    answers = blocks.resolve(questions, ranges, _earlier_elsewhere)
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(kept, _KEPT)
 
 

@@ -52,15 +52,16 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _ask(block: int, ranges: int, family: int, keys: np.ndarray, notes: np.ndarray) -> pa.Table:
-    """Questions about ascending keys to all ranges of a family."""
+    """Questions about ascending keys.  All ranges of words are asked, as each
+    adds its share to the totals."""
     cuts = blocks.range_cuts(keys, ranges)
-    parts = list(zip(cuts[:-1], cuts[1:]))
+    parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b or family == _WORDS]
     pack = np.ndarray.tobytes if family == _WORDS else _packed
     return pa.table({
-        "range": pa.array(range(family * ranges, (family + 1) * ranges), pa.int32()),
-        "block": pa.array([block] * ranges, pa.int32()),
-        "keys": pa.array([pack(keys[a:b]) for a, b in parts], pa.binary()),
-        "notes": pa.array([notes[a:b].astype(np.int32).tobytes() for a, b in parts], pa.binary())})
+        "range": pa.array([family * ranges + i for i, _, _ in parts], pa.int32()),
+        "block": pa.array([block] * len(parts), pa.int32()),
+        "keys": pa.array([pack(keys[a:b]) for _, a, b in parts], pa.binary()),
+        "notes": pa.array([notes[a:b].astype(np.int32).tobytes() for _, a, b in parts], pa.binary())})
 
 
 def _sums(questions: pa.Table, ranges: int) -> list[np.ndarray]:
@@ -78,9 +79,9 @@ def _sums(questions: pa.Table, ranges: int) -> list[np.ndarray]:
 
 
 def _answers(answers: pa.Table, ranges: int, family: int) -> list[np.ndarray]:
-    """Answers of one family's ranges, in order."""
+    """Answers of one family's ranges, in order, after an empty one."""
     found = {r: b for r, b in zip(answers["range"].to_pylist(), answers["bits"]) if r // ranges == family}
-    return [np.frombuffer(found[r].as_py(), np.int64) for r in sorted(found)]
+    return [np.zeros(0, np.int64), *(np.frombuffer(found[r].as_py(), np.int64) for r in sorted(found))]
 
 
 def _small(counts: np.ndarray) -> bytes:
@@ -121,8 +122,8 @@ class _Block:
     def counted(self, answers: pa.Table) -> bytes:
         """Take the answers about words and pairs; returns them as state."""
         found = _answers(answers, self.ranges, _WORDS)
-        self.totals = np.sum([f[:2] for f in found], axis=0)
-        words = np.concatenate([f[2:] for f in found])
+        self.totals = np.sum([f[:2] for f in found[1:]], axis=0)
+        words = np.concatenate([f[2:] for f in found[1:]])
         pairs = np.concatenate(_answers(answers, self.ranges, _PAIRS))
         self._set_counts(words, pairs)
         return self.totals.tobytes() + _small(words) + _small(pairs)
@@ -258,9 +259,9 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     by_block = texts.groupBy("block")
     questions = by_block.applyInArrow(lambda t: _count_words(t, ranges), blocks.QUESTIONS)
     for step in (_test_words, _test_pairs):
-        answers = blocks.resolve(questions, lambda q: _sums(q, ranges))
+        answers = blocks.resolve(questions, ranges, lambda q: _sums(q, ranges))
         questions = by_block.cogroup(answers.groupBy("block")).applyInArrow(
             partial(step, ranges), blocks.QUESTIONS)
-    answers = blocks.resolve(questions, lambda q: _sums(q, ranges))
+    answers = blocks.resolve(questions, ranges, lambda q: _sums(q, ranges))
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(
         partial(_score, ranges), _SCORES)
