@@ -34,6 +34,9 @@ SIMILARITY = 75
 #: at the least similarity is missed by all bands 5 times in a million.
 BANDS = 32
 
+#: Pairs of band members that are drawn for comparison in one round.
+PAIRS = 1_000_000
+
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, 2 * BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_SEEDS = np.random.default_rng(12).integers(0, 2**63, BANDS, np.uint64)
 
@@ -90,41 +93,34 @@ def _groups(members: DataFrame, sets: DataFrame) -> DataFrame:
     """``node, component`` of the nodes that have links.
 
     ``members`` holds ``band, node`` for the bands of more than one node.
-    Each round compares one centre of every band with the members that no
-    link has joined to it yet, and takes the centre out of the band.  When few
-    pairs are left, all of them are compared.
+    First each node is compared with one centre.  Then, in each round, some
+    centres are compared with all members of their bands that no link has
+    joined to them, and leave their bands.  The rounds end when every band is
+    in one component; when few pairs are left, all become centres.
     """
-    links = None
+    centre = F.min("node").alias("centre")
+    first = members.join(members.groupBy("band").agg(centre), "band").where("node > centre")
+    found = _linked(first.groupBy(F.col("node").alias("a")).agg(F.min("centre").alias("b")), sets)
+    links = written(found)
     while True:
-        in_band = members.groupBy("band").agg(F.min("node").alias("centre"))
-        pairs = members.join(in_band, "band")
-        if links is None:  # most members need no more than one comparison
-            pairs = pairs.where("node > centre").groupBy("node").agg(F.min("centre").alias("centre"))
-        else:
-            pairs = (pairs.join(named.toDF("centre", "centre_component"), "centre", "left")
-                     .where("component != coalesce(centre_component, centre)"))
-        found = _linked(pairs.select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), sets)
-        first = links is None
-        links = written(found if first else links.union(found))
         named = written(components(links))
         members = members.select("band", "node").join(named, "node", "left").select(
             "band", "node", F.coalesce("component", "node").alias("component"))
-        if not first:
-            members = members.join(in_band, "band").where("node != centre").drop("centre")
-        sizes = members.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
-            F.count("*").alias("parts"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
-        members = written(members.join(sizes.where("parts > 1").select("band", "pairs"), "band"))
-        n, left = members.select("band", "pairs").distinct().agg(
-            F.count("*"), F.coalesce(F.sum("pairs"), F.lit(0.0))).first()
-        if not n:
+        sizes = members.groupBy("band", "component").agg(F.count("*").alias("n"), centre).groupBy("band").agg(
+            F.count("*").alias("parts"), F.min("centre").alias("centre"),
+            ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
+        open_bands = written(sizes.where("parts > 1").drop("parts"))
+        left = open_bands.agg(F.sum("pairs")).first()[0]
+        if not left:
             return named
-        rows = members.count()
-        members = members.drop("pairs")
-        if left <= 20 * rows:
-            other = members.toDF("band", "b", "component_b")
-            pairs = members.join(other, "band").where("component < component_b")
-            found = _linked(pairs.select(F.col("node").alias("a"), "b").distinct(), sets)
-            return components(links.union(found))
+        share = min(1.0, PAIRS / left)
+        drawn = (F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < share * (1 << 20)) | (F.col("node") == F.col("centre"))
+        members = written(members.join(open_bands, "band").withColumn("drawn", drawn).drop("centre", "pairs"))
+        centres = members.where("drawn").toDF("band", "b", "component_b", "_")
+        pairs = members.join(centres, "band").where("component != component_b").select(
+            F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
+        links = written(links.union(_linked(pairs, sets)))
+        members = members.where("not drawn")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -75,19 +75,29 @@ def _sums(questions: pa.Table, ranges: int) -> list[np.ndarray]:
     total = np.bincount(which, notes, len(distinct)).astype(np.int64)
     head = np.array([np.count_nonzero(total), total.sum()]) if words else np.zeros(0, np.int64)
     cuts = np.cumsum([len(k) for k in keys])[:-1]
-    return [np.append(head, part) for part in np.split(total[which], cuts)]
+    return [np.frombuffer(head.tobytes() + _small(part), np.uint8) for part in np.split(total[which], cuts)]
 
 
-def _answers(answers: pa.Table, ranges: int, family: int) -> list[np.ndarray]:
-    """Answers of one family's ranges, in order, after an empty one."""
+def _answers(answers: pa.Table, ranges: int, family: int) -> list[bytes]:
+    """Answers of one family's ranges, in order."""
     found = {r: b for r, b in zip(answers["range"].to_pylist(), answers["bits"]) if r // ranges == family}
-    return [np.zeros(0, np.int64), *(np.frombuffer(found[r].as_py(), np.int64) for r in sorted(found))]
+    return [found[r].as_py() for r in sorted(found)]
 
 
 def _small(counts: np.ndarray) -> bytes:
-    """Counts, most of which fit in one byte."""
-    large = counts[counts >= 255]
-    return np.int64(len(large)).tobytes() + large.tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes()
+    """Whole numbers, most of which fit in one byte."""
+    large = (counts < 0) | (counts >= 255)
+    return (np.int64(large.sum()).tobytes() + counts[large].tobytes()
+            + np.where(large, 255, counts).astype(np.uint8).tobytes())
+
+
+def _joined(answers: list[bytes]) -> np.ndarray:
+    """The numbers in several answers."""
+    counts = [np.zeros(0, np.int64)]
+    for data in answers:
+        n = len(data) - 8 - 8 * int(np.frombuffer(data, np.int64, 1)[0])
+        counts.append(_read_small(data, n)[0])
+    return np.concatenate(counts)
 
 
 def _read_small(state: bytes, n: int) -> tuple[np.ndarray, bytes]:
@@ -122,9 +132,9 @@ class _Block:
     def counted(self, answers: pa.Table) -> bytes:
         """Take the answers about words and pairs; returns them as state."""
         found = _answers(answers, self.ranges, _WORDS)
-        self.totals = np.sum([f[:2] for f in found[1:]], axis=0)
-        words = np.concatenate([f[2:] for f in found[1:]])
-        pairs = np.concatenate(_answers(answers, self.ranges, _PAIRS))
+        self.totals = np.sum([np.frombuffer(f, np.int64, 2) for f in found], axis=0)
+        words = _joined([f[16:] for f in found])
+        pairs = _joined(_answers(answers, self.ranges, _PAIRS))
         self._set_counts(words, pairs)
         return self.totals.tobytes() + _small(words) + _small(pairs)
 
@@ -164,7 +174,7 @@ class _Block:
 
     def states(self, level: int, answers: pa.Table) -> np.ndarray:
         """Which contexts of this length are states."""
-        return np.concatenate(_answers(answers, self.ranges, _GAINS)) >= GAIN * _STEPS
+        return _joined(_answers(answers, self.ranges, _GAINS)) >= GAIN * _STEPS
 
 
 def _mixed(count: np.ndarray, total: np.ndarray, shorter: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -210,7 +220,7 @@ def _test_pairs(ranges: int, table: pa.Table, answers: pa.Table) -> pa.Table:
     block = _Block(table, ranges)
     before = blocks.state_of(answers)
     block.recall(before)
-    triples = np.concatenate(_answers(answers, ranges, _TRIPLES))
+    triples = _joined(_answers(answers, ranges, _TRIPLES))
     states = block.states(0, answers)
     at = block.two
     shorter = _one_word(block, states, 1)[at]
