@@ -19,12 +19,26 @@ from ebbtide.sources.tables import CrawlTables
 _written: dict[tuple[str, str, str], str] = {}
 
 
+def _fingerprint(spark: SparkSession, root: str) -> str:
+    """Hash of the path, size and last change of every file under ``root``, so
+    that tables derived from older files are not taken for current ones."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
+
+
 class Snapshot:
     """One input folder and the tables derived from it in this session."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.version = f"{self.root} {_fingerprint(spark, self.root)}"
         self._tables: CrawlTables | None = None
 
     @property
@@ -37,13 +51,13 @@ class Snapshot:
         """Folder of derived table ``name``, private to this application, so
         concurrent or later sessions over the same input never read or
         overwrite each other's tables."""
-        digest = hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        digest = hashlib.sha1(self.version.encode()).hexdigest()[:12]
         app = self.spark.sparkContext.applicationId
         return f"{work_dir(self.spark)}/snapshots/{app}/{digest}/{name}"
 
     def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write ``build()`` once per session as table ``name`` and read it back."""
-        key = (self.spark.sparkContext.applicationId, self.root, name)
+        key = (self.spark.sparkContext.applicationId, self.version, name)
         path = self.path(name)
         if key not in _written:
             build().write.mode("overwrite").parquet(path)
@@ -53,7 +67,7 @@ class Snapshot:
     def model(self, name: str, fit: Callable[[], object], loader) -> object:
         """Fit a model once per session, save it under ``models/<name>`` and
         return the reloaded model."""
-        key = (self.spark.sparkContext.applicationId, self.root, "models/" + name)
+        key = (self.spark.sparkContext.applicationId, self.version, "models/" + name)
         path = self.path("models/" + name)
         if key not in _written:
             fit().write().overwrite().save(path)
@@ -61,4 +75,4 @@ class Snapshot:
         return loader.load(path)
 
     def forget(self, name: str) -> None:
-        _written.pop((self.spark.sparkContext.applicationId, self.root, name), None)
+        _written.pop((self.spark.sparkContext.applicationId, self.version, name), None)

@@ -25,8 +25,10 @@ _SUMMED = ["num_comments", "score", "upvote_ratio", "num_awards", "num_crosspost
 
 
 def period_start(ts, grain: str):
-    """First day (UTC) of the Monday-based week or calendar month of ``ts``."""
-    return F.date_trunc(grain, ts).cast("date")
+    """First day (UTC) of the Monday-based week or calendar month of ``ts``,
+    whatever the session's time zone."""
+    day = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+    return F.trunc(F.date_from_unix_date(day), grain)
 
 
 def _file_partials(posts: DataFrame, grain: str, metrics: list[str]) -> DataFrame:
