@@ -7,12 +7,14 @@ band of the signature are candidates, and a link counts only after the full
 sets have been compared.
 
 Equal sets are one node from the start.  In a band that many documents share,
-they are compared with one centre at a time, and no longer once links have
-joined them, so a large group of copies costs a few comparisons for each copy.
+all are first compared with one centre.  Only those that this leaves outside
+the largest component are then compared with every member of the band, many at
+a time as a product of matrices.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,8 +36,10 @@ SIMILARITY = 75
 #: at the least similarity is missed by all bands 5 times in a million.
 BANDS = 32
 
-#: Pairs of band members that are drawn for comparison in one round.
-PAIRS = 1_000_000
+#: Shingles of a part of a band, and of the bands that a task compares.
+ITEMS = 1_000_000
+#: Numbers in a matrix of sets and shingles.
+CELLS = 4_000_000
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, 2 * BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_SEEDS = np.random.default_rng(12).integers(0, 2**63, BANDS, np.uint64)
@@ -81,46 +85,109 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"node": part.column(0), "items": pa.array(sets, pa.list_(pa.int64()))})
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
-    both = (pairs.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
-            .select("a", "b", F.size(F.array_intersect("items_a", "items_b")).alias("shared"),
-                    (F.size("items_a") + F.size("items_b")).alias("total")))
-    return both.where(100 * F.col("shared") >= SIMILARITY * (F.col("total") - F.col("shared"))).select("a", "b")
+def _shared(items: np.ndarray, owner: np.ndarray, n: int, asks: np.ndarray, told: np.ndarray) -> np.ndarray:
+    """How many items each of the sets ``asks`` has in common with each of
+    ``told``.  Both are numbers of sets, of which there are ``n``."""
+    _, item, count = np.unique(items, return_inverse=True, return_counts=True)
+    common = count > 1
+    held = common[item]
+    item, owner = (np.cumsum(common) - 1)[item[held]], owner[held]
+    out = np.zeros((len(asks), len(told)), np.float32)
+    width = max(1, CELLS // n)
+    for at in range(0, int(common.sum()), width):
+        part = (item >= at) & (item < at + width)
+        grid = np.zeros((n, width), np.float32)
+        grid[owner[part], item[part] - at] = 1
+        out += grid[asks] @ grid[told].T
+    return out
+
+
+def _joined_in_band(items: pa.ListArray, component: np.ndarray, asks: np.ndarray, told: np.ndarray) -> np.ndarray:
+    """The component of each set once those of similar sets are joined."""
+    sizes = np.diff(items.offsets.to_numpy())
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    shared = _shared(items.flatten().to_numpy(), owner, len(sizes), asks, told)
+    similar = 100 * shared >= SIMILARITY * (sizes[asks][:, None] + sizes[told] - shared)
+    out = component.copy()
+    for row, near in zip(asks, similar):
+        joined = np.unique(np.append(out[told[near]], out[row]))
+        if len(joined) > 1:
+            out[np.isin(out, joined)] = joined[0]
+    return out
+
+
+def _joined(table: pa.Table) -> pa.Table:
+    """Pairs of components that similar sets join, from some parts of bands."""
+    table = table.sort_by([("band", "ascending"), ("asker", "ascending"), ("listener", "ascending")])
+    table = table.combine_chunks()
+    keys = np.stack([table[c].to_numpy() for c in ("band", "asker", "listener")])
+    starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+    component, asks, told = (table[c].to_numpy() for c in ("component", "asks", "told"))
+    items = table["items"].chunk(0)
+    after = component.copy()
+    for a, b in zip(starts, [*starts[1:], len(component)]):
+        after[a:b] = _joined_in_band(
+            items.slice(a, b - a), component[a:b], np.flatnonzero(asks[a:b]), np.flatnonzero(told[a:b]))
+    new = after != component
+    return pa.table({"a": component[new], "b": after[new]})
+
+
+def _compare(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare the members of each band that ask with all of its members.
+
+    ``members`` holds ``band, node, size, component, asks``.  Returns pairs
+    ``a, b`` of components to join.  Large bands are cut into parts: each part
+    of those that ask meets each part of all members in some task, which gets
+    about ``ITEMS`` shingles of each.
+    """
+    spark = members.sparkSession
+    parts = members.groupBy("band").agg(
+        F.ceil(F.sum("size") / ITEMS).cast("int").alias("listeners"),
+        F.ceil(F.sum(F.when(F.col("asks"), F.col("size"))) / ITEMS).cast("int").alias("askers"))
+    asker = F.pmod(F.xxhash64("node", F.lit("asks")), "askers").cast("int")
+    listener = F.pmod(F.xxhash64("node"), "listeners").cast("int")
+
+    def meeting(a, b):
+        return F.struct(a.alias("asker"), b.alias("listener"))
+
+    told = F.transform(F.sequence(F.lit(0), F.col("askers") - 1), lambda a: meeting(a, listener))
+    asking = F.transform(F.sequence(F.lit(0), F.col("listeners") - 1), lambda b: meeting(asker, b))
+    dealt = members.join(parts, "band").select(
+        "band", "node", "size", "component", asker.alias("own_asker"), listener.alias("own_listener"), "asks",
+        F.explode(F.when(F.col("asks"), F.array_union(told, asking)).otherwise(told)).alias("at"))
+    dealt = written(dealt.select(
+        "band", "node", "size", "component", "at.*",
+        (F.col("asks") & (F.col("own_asker") == F.col("at.asker"))).alias("asks"),
+        (F.col("own_listener") == F.col("at.listener")).alias("told")))
+    tasks = max(math.ceil((dealt.agg(F.sum("size")).first()[0] or 0) / ITEMS),
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    task = F.pmod(F.xxhash64("band", "asker", "listener"), F.lit(tasks))
+    return (dealt.join(sets, "node").drop("node", "size").withColumn("task", task)
+            .groupBy("task").applyInArrow(_joined, "a long, b long").distinct())
 
 
 def _groups(members: DataFrame, sets: DataFrame) -> DataFrame:
     """``node, component`` of the nodes that have links.
 
-    ``members`` holds ``band, node`` for the bands of more than one node.
-    First each node is compared with one centre.  Then, in each round, some
-    centres are compared with all members of their bands that no link has
-    joined to them, and leave their bands.  The rounds end when every band is
-    in one component; when few pairs are left, all become centres.
+    ``members`` holds ``band, node, size`` for the bands of more than one node.
+    First one centre of each band is compared with all others, which joins most
+    copies at a cost that grows with their number.  Then those outside the
+    largest component of their band are compared with all of its members.
     """
-    centre = F.min("node").alias("centre")
-    first = members.join(members.groupBy("band").agg(centre), "band").where("node > centre")
-    found = _linked(first.groupBy(F.col("node").alias("a")).agg(F.min("centre").alias("b")), sets)
-    links = written(found)
-    while True:
-        named = written(components(links))
-        members = members.select("band", "node").join(named, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component"))
-        sizes = members.groupBy("band", "component").agg(F.count("*").alias("n"), centre).groupBy("band").agg(
-            F.count("*").alias("parts"), F.min("centre").alias("centre"),
-            ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
-        open_bands = written(sizes.where("parts > 1").drop("parts"))
-        left = open_bands.agg(F.sum("pairs")).first()[0]
-        if not left:
-            return named
-        share = min(1.0, PAIRS / left)
-        drawn = (F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < share * (1 << 20)) | (F.col("node") == F.col("centre"))
-        members = written(members.join(open_bands, "band").withColumn("drawn", drawn).drop("centre", "pairs"))
-        centres = members.where("drawn").toDF("band", "b", "component_b", "_")
-        pairs = members.join(centres, "band").where("component != component_b").select(
-            F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
-        links = written(links.union(_linked(pairs, sets)))
-        members = members.where("not drawn")
+    centres = members.groupBy("band").agg(
+        F.min_by("node", F.xxhash64("band", "node")).alias("centre"), F.count("*").alias("n"))
+    members = members.join(centres, "band")
+    links = written(_compare(members.select(
+        "band", "node", "size", F.col("node").alias("component"), (F.col("node") == F.col("centre")).alias("asks")),
+        sets))
+    named = written(components(links))
+    members = written(members.where("n > 2").select("band", "node", "size").join(named, "node", "left").select(
+        "band", "node", "size", F.coalesce("component", "node").alias("component")))
+    largest = members.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
+    rest = members.join(largest.where("parts > 1"), "band").select(
+        "band", "node", "size", "component", (F.col("component") != F.col("largest")).alias("asks"))
+    return components(links.union(_compare(rest, sets)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,14 +209,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = written(texts.mapInArrow(
         _signatures, "doc_id long, text_key long, n_shingles long, node long, bands array<long>"))
     nodes = rows.where("n_shingles > 0").dropDuplicates(["node"])
-    banded = nodes.select(F.explode("bands").alias("band"), "node", "text_key")
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    banded = nodes.select(F.explode("bands").alias("band"), "node", "text_key", F.col("n_shingles").alias("size"))
+    # Close copies share many bands; of bands with the same members one is enough.
+    shared = (banded.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+              .where("n > 1").groupBy("n", "members").agg(F.min("band").alias("band")).select("band"))
     members = written(banded.join(shared, "band"))
     wanted = members.select("node", F.col("text_key").alias("key")).distinct()
     sets = written(texts.select("text_key", "text").join(wanted, F.col("text_key") == F.col("key"))
                    .select("node", "text").dropDuplicates(["node"])
                    .mapInArrow(_sets, "node long, items array<long>"))
-    groups = _groups(members.select("band", "node"), sets)
+    groups = _groups(members.select("band", "node", "size"), sets)
     named = rows.drop("bands").join(groups, "node", "left").withColumn(
         "group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     smallest = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
