@@ -93,8 +93,9 @@ def _shared(items: np.ndarray, owner: np.ndarray, n: int, asks: np.ndarray, told
     held = common[item]
     item, owner = (np.cumsum(common) - 1)[item[held]], owner[held]
     out = np.zeros((len(asks), len(told)), np.float32)
-    width = max(1, CELLS // n)
-    for at in range(0, int(common.sum()), width):
+    total = int(common.sum())
+    width = max(1, min(total, CELLS // n))
+    for at in range(0, total, width):
         part = (item >= at) & (item < at + width)
         grid = np.zeros((n, width), np.float32)
         grid[owner[part], item[part] - at] = 1
