@@ -31,7 +31,7 @@ from ebbtide.session import ship_package
 #: Symbols read before the transducer looks for finished tokens.
 CHUNK = 256
 #: Words whose tokens a worker remembers, and their greatest length.
-REMEMBERED, REMEMBERED_LENGTH = 700_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
 
 # Unicode white space, which is what \s means in tokenizer files.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"

@@ -170,23 +170,27 @@ def _compare(members: DataFrame, sets: DataFrame) -> DataFrame:
 def _groups(members: DataFrame, sets: DataFrame) -> DataFrame:
     """``node, component`` of the nodes that have links.
 
-    ``members`` holds ``band, node, size`` for the bands of more than one node.
-    First one centre of each band is compared with all others, which joins most
-    copies at a cost that grows with their number.  Then those outside the
-    largest component of their band are compared with all of its members.
+    ``members`` holds ``band, node, size``; a band is named by its smallest
+    node, its centre.  First each node is compared with the smallest centre
+    that it has, which joins most copies at a cost that grows with their
+    number.  Then those outside the largest component of their band are
+    compared with all of its members.
     """
-    centres = members.groupBy("band").agg(
-        F.min_by("node", F.xxhash64("band", "node")).alias("centre"), F.count("*").alias("n"))
-    members = members.join(centres, "band")
-    links = written(_compare(members.select(
-        "band", "node", "size", F.col("node").alias("component"), (F.col("node") == F.col("centre")).alias("asks")),
-        sets))
+    nearest = members.where("node > band").groupBy("node").agg(F.min("band").alias("nearest"))
+    members = written(members.join(nearest, "node", "left").select(
+        "band", "node", "size", F.col("node").alias("component"), (F.col("node") == F.col("band")).alias("asks"),
+        (F.col("band") == F.col("nearest")).alias("met")))
+    asking = members.where("asks").join(members.where("met").select("band").distinct(), "band", "left_semi")
+    links = written(_compare(members.where("met").union(asking).drop("met"), sets))
     named = written(components(links))
-    members = written(members.where("n > 2").select("band", "node", "size").join(named, "node", "left").select(
-        "band", "node", "size", F.coalesce("component", "node").alias("component")))
-    largest = members.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
-    rest = members.join(largest.where("parts > 1"), "band").select(
+    members = written(members.drop("component").join(named, "node", "left").select(
+        "band", "node", "size", "asks", "met", F.coalesce("component", "node").alias("component")))
+    parts = members.groupBy("band", "component").agg(
+        F.count("*").alias("n"), F.count_if(~F.col("asks") & ~F.coalesce("met", F.lit(False))).alias("unmet"))
+    largest = parts.groupBy("band").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"),
+        F.sum("n").alias("n"), F.sum("unmet").alias("unmet")).where("parts > 1 and (n > 2 or unmet > 0)")
+    rest = members.join(largest.select("band", "largest"), "band").select(
         "band", "node", "size", "component", (F.col("component") != F.col("largest")).alias("asks"))
     return components(links.union(_compare(rest, sets)))
 
@@ -211,10 +215,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _signatures, "doc_id long, text_key long, n_shingles long, node long, bands array<long>"))
     nodes = rows.where("n_shingles > 0").dropDuplicates(["node"])
     banded = nodes.select(F.explode("bands").alias("band"), "node", "text_key", F.col("n_shingles").alias("size"))
-    # Close copies share many bands; of bands with the same members one is enough.
-    shared = (banded.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
-              .where("n > 1").groupBy("n", "members").agg(F.min("band").alias("band")).select("band"))
-    members = written(banded.join(shared, "band"))
+    # Close copies share many bands; those with the same smallest node become one.
+    shared = (banded.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("centre"))
+              .where("n > 1").drop("n"))
+    members = written(banded.join(shared, "band").select(
+        F.col("centre").alias("band"), "node", "text_key", "size").distinct())
     wanted = members.select("node", F.col("text_key").alias("key")).distinct()
     sets = written(texts.select("text_key", "text").join(wanted, F.col("text_key") == F.col("key"))
                    .select("node", "text").dropDuplicates(["node"])
