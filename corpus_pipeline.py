@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and the text that they decode to."""
-    return bpe.decode_ids(bpe.encode_texts(docs))
+    return bpe.round_trip(docs)
 
 
 STAGES = [

@@ -26,12 +26,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.llm.tables import unused
 from ebbtide.session import ship_package
 
 #: Symbols read before the transducer looks for finished tokens.
 CHUNK = 256
 #: Words whose tokens a worker remembers, and their greatest length.
-REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 100_000, 64
 
 # Unicode white space, which is what \s means in tokenizer files.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -244,6 +245,20 @@ def _definition(docs: DataFrame, path: str | None) -> str:
         return file.read()
 
 
+def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    parts, ends = [], [0]
+    for text in texts:
+        parts.append(tokenizer.encode(text.as_py() or ""))
+        ends.append(ends[-1] + len(parts[-1]) // 4)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.array(np.frombuffer(b"".join(parts), np.int32)))
+
+
+def _decoded(tokenizer: Tokenizer, ids: pa.ListArray) -> pa.StringArray:
+    return pa.array([tokenizer.decode(
+        i.values.to_numpy() if i.is_valid else np.zeros(0, np.int32)) for i in ids], pa.string())
+
+
 def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "ids",
                  tokenizer_path: str | None = None) -> DataFrame:
     """Add ``ids_col``, the token ids of each text, to all rows and columns.
@@ -258,12 +273,7 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "ids",
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(definition.value)
         for texts in batches:
-            parts, ends = [], [0]
-            for text in texts:
-                parts.append(tokenizer.encode(text.as_py() or ""))
-                ends.append(ends[-1] + len(parts[-1]) // 4)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                           pa.array(np.frombuffer(b"".join(parts), np.int32)))
+            yield _encoded(tokenizer, texts)
 
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 
@@ -277,7 +287,24 @@ def decode_ids(docs: DataFrame, ids_col: str = "ids", text_col: str = "decoded",
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(definition.value)
         for ids in batches:
-            yield pa.array([tokenizer.decode(
-                i.values.to_numpy() if i.is_valid else np.zeros(0, np.int32)) for i in ids], pa.string())
+            yield _decoded(tokenizer, ids)
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))
+
+
+def round_trip(docs: DataFrame, text_col: str = "text", ids_col: str = "ids", decoded_col: str = "decoded",
+               tokenizer_path: str | None = None) -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one step, which needs half as many
+    Python workers as one after the other."""
+    definition = docs.sparkSession.sparkContext.broadcast(_definition(docs, tokenizer_path))
+    both = unused(docs, "round_trip")
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = _tokenizer(definition.value)
+        for texts in batches:
+            ids = _encoded(tokenizer, texts)
+            yield pa.StructArray.from_arrays([ids, _decoded(tokenizer, ids)], ["ids", "decoded"])
+
+    coded = docs.withColumn(both, code(F.col(text_col)))
+    return coded.withColumns({ids_col: F.col(both)["ids"], decoded_col: F.col(both)["decoded"]}).drop(both)

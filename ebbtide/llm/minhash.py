@@ -37,9 +37,9 @@ SIMILARITY = 75
 BANDS = 32
 
 #: Shingles of a part of a band, and of the bands that a task compares.
-ITEMS = 1_000_000
+ITEMS = 250_000
 #: Numbers in a matrix of sets and shingles.
-CELLS = 4_000_000
+CELLS = 1_000_000
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, 2 * BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_SEEDS = np.random.default_rng(12).integers(0, 2**63, BANDS, np.uint64)
@@ -64,8 +64,14 @@ def bands(items: np.ndarray) -> np.ndarray:
     return out
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            yield batch.slice(at, 256)
+
+
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
         sets = [shingles(w) for w in word_hashes(pa.chunked_array([batch.column(2)]), lower=True)]
         keys = [xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets]
         yield pa.record_batch({
@@ -77,12 +83,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
-            sets = [shingles(w).view(np.int64)
-                    for w in word_hashes(pa.chunked_array([part.column(1)]), lower=True)]
-            yield pa.record_batch({"node": part.column(0), "items": pa.array(sets, pa.list_(pa.int64()))})
+    for batch in _slices(batches):
+        sets = [shingles(w).view(np.int64)
+                for w in word_hashes(pa.chunked_array([batch.column(1)]), lower=True)]
+        yield pa.record_batch({"node": batch.column(0), "items": pa.array(sets, pa.list_(pa.int64()))})
 
 
 def _shared(items: np.ndarray, owner: np.ndarray, n: int, asks: np.ndarray, told: np.ndarray) -> np.ndarray:

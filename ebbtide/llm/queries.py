@@ -62,7 +62,7 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of each document and the text that they decode to."""
-    coded = bpe.decode_ids(bpe.encode_texts(_documents(spark, root).select("doc_id", "text")))
+    coded = bpe.round_trip(_documents(spark, root).select("doc_id", "text"))
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

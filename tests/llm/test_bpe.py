@@ -57,3 +57,11 @@ def test_odd_rows(odd_documents):
     assert len(rows) == odd_documents.count()
     assert all(r.ids == [] and r.decoded == "" for r in rows if not (r.text or "").strip())
     assert bpe.encode_texts(odd_documents.limit(0)).count() == 0
+
+
+def test_round_trip_in_one_step(documents):
+    docs = documents.select("doc_id", "text")
+    apart = bpe.decode_ids(bpe.encode_texts(docs))
+    at_once = bpe.round_trip(docs)
+    assert at_once.columns == apart.columns
+    assert sorted(at_once.collect(), key=str) == sorted(apart.collect(), key=str)
