@@ -1,15 +1,18 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's states are contexts of up to two preceding words.  A context stays
-a state only if it predicts its next words better than the shorter context
+The tree's states are contexts of preceding words, of any length.  A context is
+a state only if it predicts its next words better than the next shorter state
 does: each training word is predicted from all others, and the gains in log
 likelihood are summed over all occurrences of the context.  A word is scored
 in the state of the longest suffix that the tree holds; its distribution mixes
 the counts seen there with that of the next shorter state.
 
 The counts stay spread over key ranges.  Blocks of documents ask about the
-words and contexts that they hold (see ``blocks``), first for counts and then,
-level by level, for the summed gain of each context.
+words and contexts that they hold (see ``blocks``).  Each exchange tests the
+contexts of one length and counts those that are one word longer.  A context
+that is no state is still lengthened while its occurrences leave room for a
+gain that a state needs, so the search ends only when no longer context can
+be one.
 """
 
 from __future__ import annotations
@@ -19,9 +22,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ebbtide.llm import blocks
+from ebbtide.llm.tables import written
 
 FOLDS, HELD_OUT = 5, 1
 #: Fewest occurrences in training of a context that may become a state.
@@ -34,9 +39,14 @@ SHORTER, SHORTER_SHARE = 1.0, 0.5
 _SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
            "base_score double, score double, n_states_used long")
 _END = np.uint64(0xE0D)
-_STEPS = 1000  # gains are summed in thousandths
-# Families of keys, each with key ranges of its own.
-_WORDS, _PAIRS, _TRIPLES, _GAINS = range(4)
+_STEPS = 1_000_000  # gains are summed in millionths
+# Families of keys, each with key ranges of its own: words, contexts, contexts
+# with their next word, and tests of contexts.
+_WORDS, _CONTEXTS, _GRAMS, _TESTS = range(4)
+# Outcome of a test: the context is a state; longer contexts may be states.
+_STATE, _OPEN = 1, 2
+#: Sums over the tokens of a document that no longer context can change.
+_DOC = np.dtype([("base", np.float64), ("score", np.float64), ("known", np.int64), ("used", np.int64)])
 
 
 def _packed(keys: np.ndarray) -> bytes:
@@ -61,20 +71,25 @@ def _ask(block: int, ranges: int, family: int, keys: np.ndarray, notes: np.ndarr
         "range": pa.array([family * ranges + i for i, _, _ in parts], pa.int32()),
         "block": pa.array([block] * len(parts), pa.int32()),
         "keys": pa.array([pack(keys[a:b]) for _, a, b in parts], pa.binary()),
-        "notes": pa.array([notes[a:b].astype(np.int32).tobytes() for _, a, b in parts], pa.binary())})
+        "notes": pa.array([notes[a:b].tobytes() for _, a, b in parts], pa.binary())})
 
 
 def _sums(questions: pa.Table, ranges: int) -> list[np.ndarray]:
-    """Sum of the notes on each key; before them, for words, how many distinct
-    ones and how many in all the range has seen in training."""
-    words = questions["range"][0].as_py() < ranges
-    read = (lambda b: np.frombuffer(b, np.uint64)) if words else _unpacked
+    """Sum of the notes on each key, or for tests their outcome; before them,
+    for words, how many distinct ones and how many in all the range has seen in
+    training."""
+    family = questions["range"][0].as_py() // ranges
+    read = (lambda b: np.frombuffer(b, np.uint64)) if family == _WORDS else _unpacked
     keys = [read(x.as_py()) for x in questions["keys"]]
-    notes = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in questions["notes"]])
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
     distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    if family == _TESTS:
+        notes = np.concatenate([np.frombuffer(x.as_py(), np.int64).reshape(-1, 2) for x in questions["notes"]])
+        gain, room = (np.bincount(which, n, len(distinct)) >= GAIN * _STEPS for n in notes.T)
+        return np.split((gain * _STATE + (gain | room) * _OPEN).astype(np.uint8)[which], cuts)
+    notes = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in questions["notes"]])
     total = np.bincount(which, notes, len(distinct)).astype(np.int64)
-    head = np.array([np.count_nonzero(total), total.sum()]) if words else np.zeros(0, np.int64)
-    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    head = np.array([np.count_nonzero(total), total.sum()]) if family == _WORDS else np.zeros(0, np.int64)
     return [np.frombuffer(head.tobytes() + _small(part), np.uint8) for part in np.split(total[which], cuts)]
 
 
@@ -108,7 +123,7 @@ def _read_small(state: bytes, n: int) -> tuple[np.ndarray, bytes]:
 
 
 class _Block:
-    """The tokens of a block, and what is known about each so far."""
+    """The tokens of a block."""
 
     def __init__(self, table: pa.Table, ranges: int):
         self.table, self.ranges = blocks.ordered(table), ranges
@@ -116,65 +131,39 @@ class _Block:
         docs = blocks.word_hashes(self.table["text"], lower=True)
         self.sizes = np.array([len(d) for d in docs]) + 1
         self.tokens = np.concatenate([x for d in docs for x in (d, [_END])]).astype(np.uint64)
-        self.held_out = np.array([
-            i is not None and zlib.crc32(str(i).encode()) % FOLDS == HELD_OUT
-            for i in self.table["doc_id"].to_pylist()])
-        self.train = np.repeat(~self.held_out, self.sizes)
+        self.train = np.repeat(~_held_out(self.table), self.sizes)
+        self.doc = np.repeat(np.arange(len(docs)), self.sizes)
         self.place = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
-        self.words, self.word = np.unique(self.tokens, return_inverse=True)
-        self.after_one = np.flatnonzero(self.place >= 1)
-        pairs = blocks.pair_hash(self.tokens[self.after_one - 1], self.tokens[self.after_one])
-        self.pairs, self.pair = np.unique(pairs, return_inverse=True)
-
-    def ask(self, family: int, keys: np.ndarray, which: np.ndarray, notes: np.ndarray) -> pa.Table:
-        return _ask(self.number, self.ranges, family, keys, np.bincount(which, notes, len(keys)))
-
-    def counted(self, answers: pa.Table) -> bytes:
-        """Take the answers about words and pairs; returns them as state."""
-        found = _answers(answers, self.ranges, _WORDS)
-        self.totals = np.sum([np.frombuffer(f, np.int64, 2) for f in found], axis=0)
-        words = _joined([f[16:] for f in found])
-        pairs = _joined(_answers(answers, self.ranges, _PAIRS))
-        self._set_counts(words, pairs)
-        return self.totals.tobytes() + _small(words) + _small(pairs)
-
-    def recall(self, state: bytes) -> bytes:
-        """Take words and pairs from the state; returns what follows them."""
-        self.totals = np.frombuffer(state, np.int64, 2)
-        words, state = _read_small(state[16:], len(self.words))
-        pairs, state = _read_small(state, len(self.pairs))
-        self._set_counts(words, pairs)
-        return state
-
-    def _set_counts(self, words: np.ndarray, pairs: np.ndarray) -> None:
-        self.count = words[self.word]
-        self.pair_count = np.zeros(len(self.tokens), np.int64)
-        self.pair_count[self.after_one] = pairs[self.pair]
-        # Tokens after a frequent word, and after a frequent pair of words.
-        self.one = self.after_one[self.count[self.after_one - 1] >= LEAST]
-        two = np.flatnonzero(self.place >= 2)
-        self.two = two[self.pair_count[two - 1] >= LEAST]
-        triples = blocks.pair_hash(
-            blocks.pair_hash(self.tokens[self.two - 2], self.tokens[self.two - 1]), self.tokens[self.two])
-        self.triples, self.triple = np.unique(triples, return_inverse=True)
-        contexts = blocks.pair_hash(self.tokens[self.two - 2], self.tokens[self.two - 1])
-        self.contexts = [np.unique(self.tokens[self.one - 1], return_inverse=True),
-                         np.unique(contexts, return_inverse=True)]
-
-    def root(self, left_out: int = 0) -> np.ndarray:
-        """Probability of each token without context."""
-        distinct, total = self.totals
-        return (np.maximum(self.count - left_out, 0) + 0.5) / (total - left_out + 0.5 * (distinct + 1))
-
-    def ask_gain(self, level: int, at: np.ndarray, longer: np.ndarray, shorter: np.ndarray) -> pa.Table:
-        """Report how much better training tokens are predicted in each context."""
-        keys, which = self.contexts[level]
-        gain = np.where(self.train[at], np.log(longer / shorter), 0)
-        return self.ask(_GAINS, keys, which, np.rint(gain * _STEPS))
-
-    def states(self, level: int, answers: pa.Table) -> np.ndarray:
-        """Which contexts of this length are states."""
-        return _joined(_answers(answers, self.ranges, _GAINS)) >= GAIN * _STEPS
+
+    def contexts(self, at: np.ndarray, length: int) -> np.ndarray:
+        """Hash of the ``length`` words before each of the tokens ``at``."""
+        return blocks.window_hash(self.tokens, length)[at - length]
+
+    def ask_counts(self, at: np.ndarray, length: int) -> list[pa.Table]:
+        """Ask how often the context of each token was seen in training, and
+        how often with the token after it."""
+        contexts = self.contexts(at, length)
+        return [self.ask_count(_CONTEXTS, contexts, at),
+                self.ask_count(_GRAMS, blocks.pair_hash(contexts, self.tokens[at]), at)]
+
+    def ask_count(self, family: int, keys: np.ndarray, at: np.ndarray) -> pa.Table:
+        keys, which = np.unique(keys, return_inverse=True)
+        seen = np.bincount(which, self.train[at], len(keys)).astype(np.int32)
+        return _ask(self.number, self.ranges, family, keys, seen)
+
+    def counts(self, at: np.ndarray, length: int, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The answers to ``ask_counts`` for each token."""
+        contexts = self.contexts(at, length)
+        total, count = (
+            _joined(_answers(answers, self.ranges, family))[np.unique(keys, return_inverse=True)[1]]
+            for family, keys in ((_CONTEXTS, contexts),
+                                 (_GRAMS, blocks.pair_hash(contexts, self.tokens[at]))))
+        return total, count
+
+
+def _held_out(table: pa.Table) -> np.ndarray:
+    return np.array([i is not None and zlib.crc32(str(i).encode()) % FOLDS == HELD_OUT
+                     for i in table["doc_id"].to_pylist()], bool)
 
 
 def _mixed(count: np.ndarray, total: np.ndarray, shorter: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -184,72 +173,121 @@ def _mixed(count: np.ndarray, total: np.ndarray, shorter: np.ndarray, left_out:
     return (np.maximum(count - left_out, 0) + weight * shorter) / (total + weight)
 
 
-def _one_word(block: _Block, states: np.ndarray | None, left_out: int) -> np.ndarray:
-    """Probabilities with contexts of up to one word; all of them if ``states``
-    is not given."""
-    out = block.root(left_out)
-    at = block.one if states is None else block.one[states[block.contexts[0][1]]]
-    out[at] = _mixed(block.pair_count[at], block.count[at - 1], out[at], left_out)
-    return out
+class _Tokens:
+    """Tokens that a longer context may still predict better: where they are,
+    their probability, the same with this occurrence left out of training, and
+    whether a context predicts them; then the counts for the context in test."""
 
+    TYPES = (np.int32, np.float32, np.float32, np.bool_)
 
-def _count_words(table: pa.Table, ranges: int) -> pa.Table:
-    block = _Block(table, ranges)
-    return pa.concat_tables([
-        block.ask(_WORDS, block.words, block.word, block.train),
-        block.ask(_PAIRS, block.pairs, block.pair, block.train[block.after_one])])
+    def __init__(self, *columns: np.ndarray):
+        self.columns = [c.astype(t, copy=False) for c, t in zip(columns, self.TYPES)]
+        self.at, self.chance, self.left_out, self.used = self.columns
 
+    def where(self, chosen: np.ndarray) -> _Tokens:
+        return _Tokens(*(c[chosen] for c in self.columns))
 
-def _with_state(questions: list[pa.Table], block: _Block, state: bytes) -> pa.Table:
-    return pa.concat_tables([*questions, pa.table({
-        "range": pa.array([block.number % block.ranges], pa.int32()),
-        "block": pa.array([block.number], pa.int32()),
-        "keys": pa.array([state], pa.binary()), "notes": pa.array([None], pa.binary())})])
+    def close(self, docs: np.ndarray, doc: np.ndarray) -> None:
+        """Add the tokens to the sums of their documents."""
+        docs["score"] += np.bincount(doc[self.at], np.log10(self.chance.astype(float)), len(docs))
+        docs["used"] += np.bincount(doc[self.at], self.used, len(docs)).astype(np.int64)
 
 
-def _test_words(ranges: int, table: pa.Table, answers: pa.Table) -> pa.Table:
+def _count_words(ranges: int, table: pa.Table) -> pa.Table:
     block = _Block(table, ranges)
-    state = block.counted(answers)
-    at = block.one
-    return _with_state([
-        block.ask(_TRIPLES, block.triples, block.triple, block.train[block.two]),
-        block.ask_gain(0, at, _one_word(block, None, 1)[at], block.root(1)[at])], block, state)
+    return pa.concat_tables([
+        block.ask_count(_WORDS, block.tokens, np.arange(len(block.tokens))),
+        *block.ask_counts(np.flatnonzero(block.place >= 1), 1)])
+
+
+def _without_context(block: _Block, answers: pa.Table) -> tuple[int, np.ndarray, _Tokens]:
+    """Words in training, sums of each document, and all tokens."""
+    found = _answers(answers, block.ranges, _WORDS)
+    distinct, total = np.sum([np.frombuffer(f, np.int64, 2) for f in found], axis=0)
+    count = _joined([f[16:] for f in found])[np.unique(block.tokens, return_inverse=True)[1]]
+    chance, left_out = (
+        (np.maximum(count - less, 0) + 0.5) / (total - less + 0.5 * (distinct + 1)) for less in (0, 1))
+    docs = np.zeros(len(block.sizes), _DOC)
+    docs["base"] = np.bincount(block.doc, np.log10(chance), len(docs))
+    docs["known"] = np.bincount(block.doc, count > 0, len(docs))
+    return total, docs, _Tokens(np.arange(len(count)), chance, left_out, np.zeros(len(count)))
+
+
+def _tested(block: _Block, length: int, state: bytes, answers: pa.Table) -> tuple[_Tokens, np.ndarray]:
+    """Tokens with the outcome for their contexts of this length, and which of
+    them longer contexts may still predict better."""
+    n = int(np.frombuffer(state, np.int64, 1)[0])
+    state, columns = state[8:], []
+    for kind in _Tokens.TYPES:
+        columns.append(np.frombuffer(state, kind, n))
+        state = state[columns[-1].nbytes:]
+    tokens = _Tokens(*columns)
+    count, state = _read_small(state, n)
+    keys, which = np.unique(block.contexts(tokens.at, length), return_inverse=True)
+    total = _read_small(state, len(keys))[0][which]
+    outcome = np.frombuffer(b"".join(_answers(answers, block.ranges, _TESTS)), np.uint8)[which]
+    in_state = outcome & _STATE > 0
+    return _Tokens(
+        tokens.at, np.where(in_state, _mixed(count, total, tokens.chance), tokens.chance),
+        np.where(in_state, _mixed(count, total, tokens.left_out, 1), tokens.left_out),
+        tokens.used | in_state), outcome & _OPEN > 0
+
+
+def _lengthen(ranges: int, length: int, table: pa.Table, answers: pa.Table) -> pa.Table:
+    """Test the contexts of this length, and count those one word longer."""
+    if length > 1:
+        state = blocks.state_of(answers)
+        head = 16 + table.num_rows * _DOC.itemsize
+        if len(state) == head:
+            return _state(table["block"][0].as_py(), ranges, state)
+    block = _Block(table, ranges)
+    if length == 1:
+        train_tokens, docs, tokens = _without_context(block, answers)
+        is_open = np.ones(len(tokens.at), bool)
+        asked = block.place >= 1
+    else:
+        train_tokens = np.frombuffer(state, np.int64, 1)[0]
+        docs = np.frombuffer(state[16:head], _DOC).copy()
+        tokens, is_open = _tested(block, length - 1, state[head:], answers)
+        asked = block.place[tokens.at] >= length
+    total, count = np.zeros((2, len(tokens.at)), np.int64)
+    total[asked], count[asked] = block.counts(tokens.at[asked], length, answers)
+    is_open &= total >= LEAST
+    tokens.where(~is_open).close(docs, block.doc)
+    tokens, total, count = tokens.where(is_open), total[is_open], count[is_open]
+    head = np.array([train_tokens, 0]).tobytes() + docs.tobytes()
+    if not len(tokens.at):
+        return _state(block.number, ranges, head)
+
+    # No longer context can do better than one that only this word follows.
+    shorter = tokens.left_out.astype(float)
+    keys, first, which = np.unique(block.contexts(tokens.at, length), return_index=True, return_inverse=True)
+    notes = [np.bincount(which, np.where(block.train[tokens.at], np.log(longer / shorter), 0), len(keys))
+             for longer in (_mixed(count, total, shorter, 1), _mixed(count, count, shorter, 1))]
+    state = b"".join([head, np.int64(len(tokens.at)).tobytes(), *(c.tobytes() for c in tokens.columns),
+                      _small(count), _small(total[first])])
+    return pa.concat_tables([
+        _ask(block.number, ranges, _TESTS, keys, np.rint(np.stack(notes, 1) * _STEPS).astype(np.int64)),
+        *block.ask_counts(tokens.at[block.place[tokens.at] > length], length + 1),
+        _state(block.number, ranges, state)])
 
 
-def _test_pairs(ranges: int, table: pa.Table, answers: pa.Table) -> pa.Table:
-    block = _Block(table, ranges)
-    before = blocks.state_of(answers)
-    block.recall(before)
-    triples = _joined(_answers(answers, ranges, _TRIPLES))
-    states = block.states(0, answers)
-    at = block.two
-    shorter = _one_word(block, states, 1)[at]
-    longer = _mixed(triples[block.triple], block.pair_count[at - 1], shorter, 1)
-    state = before + _small(triples) + np.packbits(states).tobytes()
-    return _with_state([block.ask_gain(1, at, longer, shorter)], block, state)
-
-
-def _score(ranges: int, table: pa.Table, answers: pa.Table) -> pa.Table:
-    block = _Block(table, ranges)
-    triples, state = _read_small(block.recall(blocks.state_of(answers)), len(block.triples))
-    states = np.unpackbits(np.frombuffer(state, np.uint8), count=len(block.contexts[0][0])).astype(bool)
-    chance = _one_word(block, states, 0)
-    known = block.states(1, answers)[block.contexts[1][1]]
-    at = block.two[known]
-    chance[at] = _mixed(triples[block.triple[known]], block.pair_count[at - 1], chance[at])
-    in_state = np.zeros(len(chance), bool)
-    in_state[block.one[states[block.contexts[0][1]]]] = True
-    in_state[at] = True
-    starts = np.cumsum(block.sizes) - block.sizes
-    n = len(block.sizes)
+def _state(block: int, ranges: int, state: bytes) -> pa.Table:
+    return pa.table({
+        "range": pa.array([block % ranges], pa.int32()), "block": pa.array([block], pa.int32()),
+        "keys": pa.array([state], pa.binary()), "notes": pa.array([None], pa.binary())})
+
+
+def _score(table: pa.Table, answers: pa.Table) -> pa.Table:
+    table, state = blocks.ordered(table), blocks.state_of(answers)
+    docs = np.frombuffer(state[16:], _DOC)
+    sizes = [len(d) + 1 for d in blocks.word_hashes(table["text"])]
     return pa.table({
-        "doc_id": block.table["doc_id"], "held_out": pa.array(block.held_out),
-        "n_tokens": pa.array(block.sizes, pa.int64()),
-        "n_known": pa.array(np.add.reduceat(block.count > 0, starts, dtype=np.int64)),
-        "train_tokens": pa.array(np.full(n, block.totals[1]), pa.int64()),
-        "base_score": pa.array(np.add.reduceat(np.log10(block.root()), starts)),
-        "score": pa.array(np.add.reduceat(np.log10(chance), starts)),
-        "n_states_used": pa.array(np.add.reduceat(in_state, starts, dtype=np.int64))})
+        "doc_id": table["doc_id"], "held_out": pa.array(_held_out(table)),
+        "n_tokens": pa.array(sizes, pa.int64()), "n_known": pa.array(docs["known"]),
+        "train_tokens": pa.array(np.repeat(np.frombuffer(state, np.int64, 1), len(docs))),
+        "base_score": pa.array(docs["base"]), "score": pa.array(docs["score"]),
+        "n_states_used": pa.array(docs["used"])})
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -266,12 +304,18 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Repeated rows count each.  Other columns are not read.
     """
     texts, ranges = blocks.text_blocks(docs, id_col, text_col)
+    texts = texts.repartition(ranges, "block").persist(StorageLevel.DISK_ONLY)
     by_block = texts.groupBy("block")
-    questions = by_block.applyInArrow(lambda t: _count_words(t, ranges), blocks.QUESTIONS)
-    for step in (_test_words, _test_pairs):
-        answers = blocks.resolve(questions, ranges, lambda q: _sums(q, ranges))
-        questions = by_block.cogroup(answers.groupBy("block")).applyInArrow(
-            partial(step, ranges), blocks.QUESTIONS)
-    answers = blocks.resolve(questions, ranges, lambda q: _sums(q, ranges))
-    return by_block.cogroup(answers.groupBy("block")).applyInArrow(
-        partial(_score, ranges), _SCORES)
+    questions = by_block.applyInArrow(lambda t: _count_words(ranges, t), blocks.QUESTIONS)
+    length = 0
+    try:
+        while True:
+            answers = written(blocks.resolve(questions, ranges, lambda q: _sums(q, ranges)))
+            if answers.where("range >= 0").isEmpty():
+                break
+            length += 1
+            questions = by_block.cogroup(answers.groupBy("block")).applyInArrow(
+                partial(_lengthen, ranges, length), blocks.QUESTIONS)
+        return written(by_block.cogroup(answers.groupBy("block")).applyInArrow(_score, _SCORES))
+    finally:
+        texts.unpersist()

@@ -17,32 +17,42 @@ def plain_scores(rows):
         text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
         docs.append((doc_id, [*re.findall(r"[^\x20\x09-\x0D]+", text), None],
                      doc_id is None or zlib.crc32(str(doc_id).encode()) % 5 != 1))
-    grams = Counter(tuple(t[i - n:i + 1]) for _, t, train in docs if train
-                    for i in range(len(t)) for n in range(min(i, 2) + 1))
-    total = sum(c for g, c in grams.items() if len(g) == 1)
-    distinct = sum(len(g) == 1 for g in grams)
-
-    def chance(gram, states, less):
-        if len(gram) == 1:
-            return (max(grams[gram] - less, 0) + 0.5) / (total - less + 0.5 * (distinct + 1))
-        shorter = chance(gram[1:], states, less)
-        if gram[:-1] not in states:
-            return shorter
-        n = grams[gram[:-1]] - less
-        weight = tree.SHORTER + tree.SHORTER_SHARE * n
-        return (max(grams[gram] - less, 0) + weight * shorter) / (n + weight)
-
-    states = set()
-    for size in (1, 2):
-        gain = defaultdict(float)
-        for gram, n in grams.items():
-            if len(gram) == size + 1 and grams[gram[:-1]] >= tree.LEAST:
-                both = chance(gram, states | {gram[:-1]}, 1), chance(gram, states, 1)
-                gain[gram[:-1]] += n * math.log(both[0] / both[1])
-        states |= {c for c, g in gain.items() if g >= tree.GAIN}
-    return [(i, len(t), sum(math.log10(chance((w,), states, 0)) for w in t),
-             sum(math.log10(chance(tuple(t[max(0, k - 2):k + 1]), states, 0)) for k in range(len(t))))
-            for i, t, _ in docs]
+    words = Counter(w for _, t, train in docs if train for w in t)
+    total, distinct = sum(words.values()), len(words)
+    # Each token's document and place, whether it trains, and its probability:
+    # as it is, and with itself left out of training.
+    tokens = [[d, k, train, *((max(words[w] - less, 0) + 0.5) / (total - less + 0.5 * (distinct + 1))
+                              for less in (0, 1))]
+              for d, (_, t, train) in enumerate(docs) for k, w in enumerate(t)]
+    base = [0.0] * len(docs)
+    for d, _, _, chance, _ in tokens:
+        base[d] += math.log10(chance)
+
+    # All contexts that occur often enough are tested, however long.
+    size, left = 1, tokens
+    while left:
+        found = defaultdict(list)
+        for token in left:
+            if token[1] >= size:
+                found[tuple(docs[token[0]][1][token[1] - size:token[1]])].append(token)
+        left = []
+        for same in found.values():
+            n = sum(t[2] for t in same)
+            if n < tree.LEAST:
+                continue
+            left += same
+            after = Counter(docs[d][1][k] for d, k, train, _, _ in same if train)
+            longer = [[(max(after[docs[t[0]][1][t[1]]] - less, 0) + weight * t[3 + less]) / (n - less + weight)
+                       for less in (0, 1) for weight in [tree.SHORTER + tree.SHORTER_SHARE * (n - less)]]
+                      for t in same]
+            if sum(math.log(new[1] / t[4]) for t, new in zip(same, longer) if t[2]) >= tree.GAIN:
+                for t, new in zip(same, longer):
+                    t[3:] = new
+        size += 1
+    score = [0.0] * len(docs)
+    for d, _, _, chance, _ in tokens:
+        score[d] += math.log10(chance)
+    return [(i, len(t), b, s) for (i, t, _), b, s in zip(docs, base, score)]
 
 
 def compare(frame):
@@ -70,6 +80,17 @@ def test_contexts_help_on_held_out_documents(documents):
     assert sum(r.n_states_used for r in rows) > 0
 
 
+def test_words_that_depend_on_distant_ones(spark):
+    """Made-up texts whose last word follows from the word five places before."""
+    rows = [(i, f"{'left' if i % 2 else 'right'} a b c d {'west' if i % 2 else 'east'}") for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    compare(frame)
+    by_id = {r.doc_id: r.score for r in tree.score_texts(frame).collect()}
+    swapped = spark.createDataFrame([*rows, (60, "left a b c d east")], frame.schema)
+    wrong = tree.score_texts(swapped).where("doc_id = 60").first().score
+    assert wrong < min(by_id.values()) - 0.5
+
+
 def test_odd_rows(odd_documents):
     compare(odd_documents)
     assert tree.score_texts(odd_documents.limit(0)).count() == 0
