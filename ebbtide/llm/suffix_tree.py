@@ -29,8 +29,6 @@ from ebbtide.llm import blocks
 from ebbtide.llm.tables import written
 
 FOLDS, HELD_OUT = 5, 1
-#: Fewest occurrences in training of a context that may become a state.
-LEAST = 8
 #: Least gain of a state in log likelihood, over all its occurrences.
 GAIN = 4.0
 #: Weight of the shorter state: this much, and this share of the occurrences.
@@ -252,7 +250,7 @@ def _lengthen(ranges: int, length: int, table: pa.Table, answers: pa.Table) -> p
         asked = block.place[tokens.at] >= length
     total, count = np.zeros((2, len(tokens.at)), np.int64)
     total[asked], count[asked] = block.counts(tokens.at[asked], length, answers)
-    is_open &= total >= LEAST
+    is_open &= total > 1  # with one occurrence left out, some must remain
     tokens.where(~is_open).close(docs, block.doc)
     tokens, total, count = tokens.where(is_open), total[is_open], count[is_open]
     head = np.array([train_tokens, 0]).tobytes() + docs.tobytes()

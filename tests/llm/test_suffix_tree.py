@@ -28,7 +28,7 @@ def plain_scores(rows):
     for d, _, _, chance, _ in tokens:
         base[d] += math.log10(chance)
 
-    # All contexts that occur often enough are tested, however long.
+    # All contexts that occur more than once are tested, however long.
     size, left = 1, tokens
     while left:
         found = defaultdict(list)
@@ -38,7 +38,7 @@ def plain_scores(rows):
         left = []
         for same in found.values():
             n = sum(t[2] for t in same)
-            if n < tree.LEAST:
+            if n < 2:
                 continue
             left += same
             after = Counter(docs[d][1][k] for d, k, train, _, _ in same if train)
@@ -91,6 +91,19 @@ def test_words_that_depend_on_distant_ones(spark):
     assert wrong < min(by_id.values()) - 0.5
 
 
+def test_passage_that_two_training_documents_share(spark):
+    """Made-up texts of words that occur nowhere else, but for one passage,
+    which a held-out document copies."""
+    passage = " ".join(f"rare{i}" for i in range(20))
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(50))) for i in range(40)]
+    rows += [(40, f"{passage} one"), (42, f"{passage} two"), (41, passage)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    compare(frame)
+    copy = tree.score_texts(frame).where("doc_id = 41").first()
+    assert copy.held_out and copy.n_states_used >= 19
+    assert copy.score > copy.base_score / 2
+
+
 def test_odd_rows(odd_documents):
     compare(odd_documents)
     assert tree.score_texts(odd_documents.limit(0)).count() == 0
