@@ -13,6 +13,7 @@ import base64
 import binascii
 import json
 import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,10 +37,14 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _SHORTEST_RUN = 20
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 _ANY_HEX = re.compile(r"(?:[0-9a-f]{2}){32,}|(?:[0-9A-F]{2}){32,}")
+# Between two lines of a key: a line break, or one written as \n or \r\n, as in
+# JSON (with more backslashes where that is quoted again), and indentation.
+_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
 # Base64 of at least 40 characters: in lines, as key files hold it, or in one
-# run of the alphabet for addresses.
+# run of the alphabet for addresses.  The n of a written break is not part of it.
 _BASE64 = re.compile(
-    r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}|[A-Za-z0-9_-]{40,}={0,2}")
+    rf"(?!(?<=\\)n)(?:[A-Za-z0-9+/]{{40,}}(?:{_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}"
+    r"|[A-Za-z0-9_-]{40,}={0,2})")
 
 _SEQUENCE, _INTEGER, _OCTETS, _OBJECT_ID = 0x30, 0x02, 0x04, 0x06
 
@@ -100,13 +105,26 @@ def is_private_key(data: bytes) -> bool:
 
 def _decoded(text: str) -> bytes | None:
     """Bytes of base64 in either alphabet, with or without padding."""
-    text = "".join(text.split()).rstrip("=").translate(str.maketrans("-_", "+/"))
+    text = _BREAK.sub("", text).rstrip("=").translate(str.maketrans("-_", "+/"))
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except binascii.Error:
         return None
 
 
+def _key_lines(run: str) -> str:
+    """``run`` up to the line where the key that it begins with ends by its own
+    length: later lines may be words of the text that follows."""
+    outer = _element(_decoded(run[:40]) or b"\0\0", 0, sys.maxsize)
+    if outer and outer[0] == _SEQUENCE:
+        size, breaks = -(-outer[2] * 4 // 3), 0
+        for m in _BREAK.finditer(run):
+            if m.start() - breaks >= size:
+                return run[:m.start()]
+            breaks += m.end() - m.start()
+    return run
+
+
 def is_signed_token(text: str) -> bool:
     """Whether ``text`` is a signed web token: header, claims and signature,
     of which the header is a JSON object that names an algorithm."""
@@ -127,11 +145,13 @@ def _structured(text: str) -> Iterator[tuple[str, int, int]]:
         if is_private_key(bytes.fromhex(m[0])):
             yield "key", m.start(), m.end()
     for m in _BASE64.finditer(text):
-        # The last line may be a word of the text that follows the key.
-        for run in dict.fromkeys((m[0], m[0].rpartition("\n")[0].rstrip("\r"))):
-            data = _decoded(run)
+        run = _key_lines(m[0])
+        # The last line may still be such a word where a key does not tell its length.
+        breaks = [b.start() for b in _BREAK.finditer(run)]
+        for end in (len(run), *breaks[-1:]):
+            data = _decoded(run[:end])
             if data and is_private_key(data):
-                yield "key", m.start(), m.start() + len(run)
+                yield "key", m.start(), m.start() + end
                 break
 
 

@@ -69,6 +69,19 @@ def test_keys_are_confirmed_by_structure():
     assert structured("abcd" * 30) == []
 
 
+def test_keys_in_lines_of_other_formats():
+    """The made-up keys as JSON, settings files and YAML hold them."""
+    for key in (RSA, PKCS8, b"openssh-key-v1\0" + b"\0\0\0\4none" * 3 + bytes(range(150))):
+        blob = base64.b64encode(key).decode()
+        for join in ("\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t"):
+            lines = join.join(blob[i:i + 64] for i in range(0, len(blob), 64))
+            text = f'key: "-----BEGIN KEY-----{join}{lines}{join}-----END KEY-----{join}"'
+            assert structured(text) == [("key", lines)]
+            assert secrets._redacted(text, secrets.find_spans(text), "#").count("#") == 1
+    blob = base64.b64encode(RSA).decode().rstrip("=")
+    assert structured(f"{blob}\n  more\n  words") == [("key", blob)]
+
+
 def test_signed_tokens():
     good = token({"alg": "HS256"})
     assert structured(f"Bearer {good}.") == [("token", good)]
