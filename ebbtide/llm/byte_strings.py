@@ -6,7 +6,10 @@ that a repeat covers is removed.
 
 Equal strings choose the same anchor, a short piece with the smallest hash.
 Stretches around anchors that occur more than once go to the key range of
-their anchor, each distinct stretch once.  There their suffixes are sorted
+their anchor, each distinct stretch once.  Where an anchor has more text than a
+range should hold, as a line that many documents share does, hashes of its
+windows are sent instead, each to the range of that hash: equal windows still
+meet, and the others spread.  In a range of anchors, suffixes are sorted
 just deep enough for a Burrows-Wheeler transform, and intervals of it are
 extended backwards, breadth first.  This finds the common prefixes of
 neighbouring suffixes by increasing length and stops at ``length``: suffixes
@@ -31,7 +34,11 @@ PIECE = 1 << 17
 #: and takes some 80 bytes of memory for each.
 RANGE_BYTES = 4 << 20
 
+#: Unit in which the text of an anchor is counted.
+TEXT_UNIT = 256
+
 _KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+_REPEATED, _LARGE = 1, 2  # kinds of anchors
 _LAST_ID = np.iinfo(np.int64).max
 #: Where a distinct stretch first occurs: its document, its start there, its size.
 _ORIGIN = np.dtype([("doc_id", np.int64), ("start", np.int64), ("size", np.int32)])
@@ -39,6 +46,8 @@ _ORIGIN = np.dtype([("doc_id", np.int64), ("start", np.int64), ("size", np.int32
 #: and the key range of that.
 _STRETCH = np.dtype([("start", np.int64), ("windows", np.int32), ("content", np.int32), ("range", np.int32)])
 
+_WINDOW = np.dtype([("key", np.uint64), ("check", np.uint64)])
+
 
 def common_prefixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of ``text`` in order, and for each whether it shares fewer than
@@ -141,19 +150,80 @@ def _anchored(data: np.ndarray, ends: np.ndarray, length: int):
     return of_window, valid, chosen
 
 
+def _edges(of_window: np.ndarray, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First window and end of each stretch of ``hit`` windows with one anchor."""
+    edge = np.flatnonzero(np.append(True, (of_window[1:] != of_window[:-1]) | (hit[1:] != hit[:-1])))
+    until = np.append(edge[1:], len(hit))
+    return edge[hit[edge]], until[hit[edge]]
+
+
 def _seeds(table: pa.Table, length: int, ranges: int) -> pa.Table:
-    """Ask which anchors occur more than once."""
+    """Ask which anchors occur more than once, and which have much text."""
     chosen = [np.zeros(0, np.uint64)]
+    stretches = [np.zeros((3, 0), np.uint64)]  # anchor, hash and size
     for _, data, ends in _pieces(table):
-        chosen.append(_anchored(data, ends, length)[2])
+        of_window, valid, anchors = _anchored(data, ends, length)
+        chosen.append(anchors)
+        if len(anchors):
+            edge, until = _edges(of_window, valid)
+            window = blocks.byte_window_hash(data, length)
+            stretches.append(np.stack([of_window[edge], blocks.pair_hash(window[edge], window[until - 1]),
+                                       (until - edge + length - 1).astype(np.uint64)]))
     keys, n = np.unique(np.concatenate(chosen), return_counts=True)
-    return blocks.ask(table["block"][0].as_py(), ranges, keys, n > 1, keys.tobytes())
+    anchor, content, size = np.concatenate(stretches, axis=1)
+    first = np.unique(content, return_index=True)[1]
+    text = np.bincount(np.searchsorted(keys, anchor[first]), size[first].astype(float), len(keys))
+    notes = np.minimum(np.ceil(text / TEXT_UNIT), (1 << 15) - 1).astype(np.uint16) << 1 | (n > 1)
+    return blocks.ask(table["block"][0].as_py(), ranges, keys, notes.astype(np.uint16), keys.tobytes())
+
+
+def _sorted_out(questions: pa.Table, most: int) -> list[np.ndarray]:
+    """Answer for each anchor whether it occurs once, more often, or so often
+    that its distinct stretches have more than ``most`` bytes."""
+    keys, notes, cuts = blocks.asked(questions, np.uint16)
+    distinct, which, n = np.unique(keys, return_inverse=True, return_counts=True)
+    repeated = (n > 1) | (np.bincount(which, notes & 1, len(distinct)) > 0)
+    large = np.bincount(which, notes >> 1, len(distinct)) * TEXT_UNIT > most
+    return np.split(np.where(repeated, np.where(large, _LARGE, _REPEATED), 0).astype(np.uint8)[which], cuts)
+
+
+def _among(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the ascending ``keys``."""
+    if not len(keys):
+        return np.zeros(len(values), bool)
+    return keys[np.minimum(np.searchsorted(keys, values), len(keys) - 1)] == values
+
+
+def _window_keys(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Two hashes of each window, as one is not enough to tell all apart."""
+    half = (length + 1) // 2
+    halves = blocks.byte_window_hash(data, half)
+    out = np.empty(len(starts), _WINDOW)
+    out["key"] = blocks.byte_window_hash(data, length)[starts]
+    out["check"] = blocks.pair_hash(halves[starts], halves[starts + length - half])
+    return out
+
+
+def _earlier_windows(questions: pa.Table) -> list[np.ndarray]:
+    """Answer for each window whether an earlier document holds it too."""
+    windows = [np.frombuffer(x.as_py(), _WINDOW) for x in questions["keys"]]
+    block = np.repeat(questions["block"].to_numpy(), [len(w) for w in windows])
+    ids = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in questions["notes"]])
+    every = np.concatenate(windows)
+    order = np.lexsort((block, ids, every["check"], every["key"]))
+    ranked = every[order]
+    later = np.empty(len(every), bool)
+    later[order] = np.append(False, ranked[1:] == ranked[:-1])
+    return np.split(later.view(np.uint8), np.cumsum([len(w) for w in windows])[:-1])
 
 
 def _stretches(table: pa.Table, answers: pa.Table, length: int, ranges: int) -> pa.Table:
-    """Send each distinct stretch of windows with the same repeated anchor."""
+    """Send each distinct stretch of windows with the same repeated anchor, and
+    each distinct window of anchors with much text."""
     keys = np.frombuffer(blocks.state_of(answers), np.uint64)
-    keys = keys[blocks.answers_for(answers, keys, ranges)]
+    kinds = blocks.answers_for(answers, keys, ranges, np.uint8)
+    keys, large = keys[kinds == _REPEATED], keys[kinds == _LARGE]
+    windows, window_starts = [np.zeros(0, _WINDOW)], [np.zeros(0, np.int64)]
     sizes = pc.binary_length(table["text"]).to_numpy().astype(np.int64)
     doc_ends = np.cumsum(sizes)
     ids = table["doc_id"].fill_null(_LAST_ID).to_numpy()
@@ -161,13 +231,13 @@ def _stretches(table: pa.Table, answers: pa.Table, length: int, ranges: int) ->
     anchor_of, origins, found = [], [], []
     for at, data, ends in _pieces(table):
         of_window, valid, _ = _anchored(data, ends, length)
-        if not len(keys) or not valid.any():
+        if not valid.any():
             continue
-        place = np.minimum(np.searchsorted(keys, of_window), len(keys) - 1)
-        hit = valid & (keys[place] == of_window)
-        edge = np.flatnonzero(np.append(True, (of_window[1:] != of_window[:-1]) | (hit[1:] != hit[:-1])))
-        until = np.append(edge[1:], len(hit))
-        edge, until = edge[hit[edge]], until[hit[edge]]
+        starts = np.flatnonzero(valid & _among(of_window, large))
+        if len(starts):
+            windows.append(_window_keys(data, starts, length))
+            window_starts.append(starts + at)
+        edge, until = _edges(of_window, valid & _among(of_window, keys))
         text = data.tobytes()
         docs = np.searchsorted(doc_ends, edge + at, side="right")
         for a, b, doc, anchor in zip(edge.tolist(), until.tolist(), docs.tolist(), of_window[edge].tolist()):
@@ -184,15 +254,29 @@ def _stretches(table: pa.Table, answers: pa.Table, length: int, ranges: int) ->
     stretches, origin = np.array(found, _STRETCH), np.array(origins, _ORIGIN)[order]
     stretches["content"] = new_number[stretches["content"]]
     stretches["range"] = np.searchsorted(cuts, stretches["content"], side="right") - 1
+    # The first of equal windows is asked about; the others are repeats.
+    window, starts = np.concatenate(windows), np.concatenate(window_starts)
+    by_key = np.lexsort((starts, window["check"], window["key"]))
+    window, starts = window[by_key], starts[by_key]
+    new = np.append(True, window[1:] != window[:-1])[:len(window)]
+    state = b"".join([np.array([new.sum(), len(new)]).tobytes(), starts[new].tobytes(), starts[~new].tobytes(),
+                      stretches.tobytes()])
+    window = window[new]
+    window_ids = ids[np.searchsorted(doc_ends, starts[new], side="right")]
+    window_cuts = blocks.range_cuts(window["key"], ranges)
+    asked = [i for i in range(ranges) if window_cuts[i] < window_cuts[i + 1]]
     distinct = list(contents)
     full = [i for i in range(ranges) if cuts[i] < cuts[i + 1]]
     block = table["block"][0].as_py()
     return pa.table({
-        "range": pa.array([*full, block % ranges], pa.int32()),
-        "block": pa.array([block] * (len(full) + 1), pa.int32()),
+        "range": pa.array([*full, *(ranges + i for i in asked), block % ranges], pa.int32()),
+        "block": pa.array([block] * (len(full) + len(asked) + 1), pa.int32()),
         "keys": pa.array([*(b"".join([distinct[j] for j in order[cuts[i]:cuts[i + 1]]]) for i in full),
-                          stretches.tobytes()], pa.binary()),
-        "notes": pa.array([*(origin[cuts[i]:cuts[i + 1]].tobytes() for i in full), None], pa.binary())})
+                          *(window[window_cuts[i]:window_cuts[i + 1]].tobytes() for i in asked),
+                          state], pa.binary()),
+        "notes": pa.array([*(origin[cuts[i]:cuts[i + 1]].tobytes() for i in full),
+                           *(window_ids[window_cuts[i]:window_cuts[i + 1]].tobytes() for i in asked),
+                           None], pa.binary())})
 
 
 def _repeats(questions: pa.Table, length: int) -> list[np.ndarray]:
@@ -233,8 +317,11 @@ def _repeats(questions: pa.Table, length: int) -> list[np.ndarray]:
     return np.split(out, np.cumsum([(o["size"] - length + 1).sum() for o in origins])[:-1])
 
 
-def _kept(table: pa.Table, answers: pa.Table, length: int) -> pa.Table:
-    stretches = np.frombuffer(blocks.state_of(answers), _STRETCH)
+def _kept(table: pa.Table, answers: pa.Table, length: int, ranges: int) -> pa.Table:
+    state = blocks.state_of(answers)
+    n_asked, n_windows = np.frombuffer(state, np.int64, 2).tolist()
+    window_starts = np.frombuffer(state, np.int64, n_windows, 16)
+    stretches = np.frombuffer(state[16 + 8 * n_windows:], _STRETCH)
     _, first = np.unique(stretches["content"], return_index=True)
     windows = stretches["windows"]
     per_range: dict[int, int] = {}
@@ -255,6 +342,11 @@ def _kept(table: pa.Table, answers: pa.Table, length: int) -> pa.Table:
     starts = starts[flat.astype(bool)]
     np.add.at(change, starts, 1)
     np.add.at(change, starts + length, -1)
+    if n_windows:
+        again = np.ones(n_windows, bool)
+        again[:n_asked] = np.frombuffer(b"".join(bits[r] for r in sorted(bits) if r >= ranges), np.uint8)
+        np.add.at(change, window_starts[again], 1)
+        np.add.at(change, window_starts[again] + length, -1)
     gone = np.cumsum(change)[:-1] > 0
     columns: list[list] = [[], [], [], []]
     at = 0
@@ -287,9 +379,11 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     texts, ranges = blocks.text_blocks(docs, id_col, text_col, RANGE_BYTES)
     by_block = texts.groupBy("block")
     questions = by_block.applyInArrow(lambda t: _seeds(blocks.ordered(t), length, ranges), blocks.QUESTIONS)
-    answers = blocks.resolve(questions, ranges, blocks.repeated)
+    most = RANGE_BYTES
+    answers = blocks.resolve(questions, ranges, lambda q: _sorted_out(q, most))
     questions = by_block.cogroup(answers.groupBy("block")).applyInArrow(
         lambda t, a: _stretches(blocks.ordered(t), a, length, ranges), blocks.QUESTIONS)
-    answers = blocks.resolve(questions, ranges, lambda q: _repeats(q, length))
+    answers = blocks.resolve(questions, ranges, lambda q: (
+        _repeats(q, length) if q["range"][0].as_py() < ranges else _earlier_windows(q)))
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda t, a: _kept(blocks.ordered(t), a, length), _KEPT)
+        lambda t, a: _kept(blocks.ordered(t), a, length, ranges), _KEPT)

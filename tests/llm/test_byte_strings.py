@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from ebbtide.llm import byte_strings
+from ebbtide.llm import blocks, byte_strings
 
 
 def brute_force(rows, length):
@@ -42,6 +44,35 @@ def test_few_letters(spark):
     check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 30)
 
 
+def shared_line():
+    """Made-up texts with one line between different neighbours."""
+    rng = random.Random(4)
+    line = "".join(rng.choice("abcdefgh") for _ in range(120))
+    other = ["".join(rng.choice("abcdefgh") for _ in range(300)) for _ in range(300)]
+    return [(i, f"{t[:150]}{line}{t[150:]}") for i, t in enumerate(other)] + [(300, other[7]), (None, other[8] * 2)]
+
+
+def test_line_that_many_documents_share(spark, monkeypatch):
+    monkeypatch.setattr(byte_strings, "RANGE_BYTES", 20_000)
+    check(spark.createDataFrame(shared_line(), "doc_id long, text string"), 100)
+
+
+def test_shared_line_does_not_fill_one_range():
+    ids, texts = zip(*shared_line())
+    table = blocks.ordered(pa.table({"block": pa.array([0] * len(ids), pa.int32()), "doc_id": ids, "text": texts}))
+    ranges = 16
+    seeds = byte_strings._seeds(table, 100, ranges)
+    asked = seeds.filter(pc.is_valid(seeds["notes"]))
+    answers = pa.table({
+        "range": [*asked["range"].to_pylist(), -1],
+        "bits": [*(byte_strings._sorted_out(asked.slice(i, 1), 20_000)[0].tobytes() for i in range(len(asked))),
+                 seeds["keys"][-1].as_py()]})
+    sent = byte_strings._stretches(table, answers, 100, ranges)
+    sizes = pc.binary_length(sent.filter(pc.is_valid(sent["notes"]))["keys"]).to_pylist()
+    assert len(sizes) > ranges / 2
+    assert max(sizes) < 40_000
+
+
 def test_common_prefixes():
     rng = np.random.default_rng(1)
     text = rng.integers(97, 99, 3000).astype(np.uint8)
