@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from ebbtide.llm import (
     bpe,
     byte_strings,
+    infilling,
     minhash,
     mixing,
     near_vectors,
     nearest,
     passages,
     quality,
+    resampling,
     secrets,
     suffix_tree,
+    top_scores,
 )
 
 
@@ -105,3 +108,24 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     cleaned = byte_strings.remove_repeated_strings(_documents(spark, root))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans",
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each document rearranged for filling in its middle, and put back."""
+    moved = infilling.fill_in_middle(_documents(spark, root))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def benchmark_resample(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts."""
+    target = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
+    return resampling.resample(_documents(spark, root), target)
+
+
+def vector_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding."""
+    vectors = _embeddings(spark, root)
+    return top_scores.top_scores(vectors.where("vec_id % 50 = 0"), vectors)
