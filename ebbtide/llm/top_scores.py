@@ -1,11 +1,11 @@
 """The highest inner products of whole-number vectors, exactly.
 
 Vectors are cut into slices of dimensions, and blocks of rows are scored slice
-by slice.  First, the highest scores of each slice are gathered and resolved in
-full: the k-th of them is a safe cutoff.  A row that reaches the cutoff must
-reach an equal share of it in some slice, so in the second phase each slice
-gives every entry that does.  In the third phase entries that not all slices
-gave are scored in full.
+by slice.  First, each block gives the scores of the rows that lead in one of
+the slices; the k-th highest of all is a safe cutoff.  A row that reaches the
+cutoff must reach an equal share of it in some slice, so in the second phase
+each block collects the entries that do.  In the third it resolves their full
+scores, of which at most k for each query leave the block.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ SLICES = 2
 #: Components in a block of rows, and scores that are held at a time.
 BLOCK, HELD = 1 << 22, 1 << 22
 
-_ENTRIES = "query_id long, vec_id long, part long"
+_ENTRIES = "query_id long, vec_id long, score long"
 
 
 def whole_vectors(frame: DataFrame, scale: int = 256, id_col: str = "vec_id",
@@ -50,40 +50,41 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def _scores(queries: pa.Table, rows: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-    """Inner products of some queries at a time with all rows."""
-    a, b = _matrix(queries["slice"]), _matrix(rows["slice"])
+    """Inner products (slice, query, row) of some queries at a time with all rows."""
+    a, b = _matrix(queries["vector"]), _matrix(rows["vector"])
     # No sum can exceed the product of the lengths, so this type is exact.
     most = math.prod(np.sqrt(np.square(x.astype(float)).sum(axis=1).max()) for x in (a, b))
     kind = np.float32 if most < 2**23 else np.float64 if most < 2**52 else np.int64
-    a, b = a.astype(kind), b.astype(kind).T
-    step = max(1, HELD // b.shape[1])
+    cuts = np.linspace(0, a.shape[1], SLICES + 1).astype(int)
+    parts = [(a[:, i:j].astype(kind), b[:, i:j].astype(kind).T) for i, j in zip(cuts, cuts[1:])]
+    step = max(1, HELD // len(b))
     for i in range(0, len(a), step):
-        yield slice(i, i + step), a[i:i + step] @ b
+        yield slice(i, i + step), np.stack([x[i:i + step] @ y for x, y in parts])
 
 
-def _entries(queries: pa.Table, rows: pa.Table, k: int | None) -> pa.Table:
-    """The ``k`` highest entries of each query, or all that reach its mark."""
+def _entries(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """At most ``k`` entries of each query: the highest of those that reach
+    their share of its cutoff in a slice or, without cutoffs, lead in a slice."""
     out = [[np.zeros(0, np.int64)] for _ in range(3)]
     if queries.num_rows and rows.num_rows:
         query_ids, vec_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-        marks = None if k else queries["mark"].to_numpy()
         for part, scores in _scores(queries, rows):
-            if marks is not None:
-                which, found = np.nonzero(scores >= marks[part, None].astype(scores.dtype))
+            if "cutoff" in queries.column_names:
+                share = queries["cutoff"].to_numpy()[part, None] // SLICES
+                reached = (scores >= share.astype(scores.dtype)).any(axis=0)
             else:
-                n = min(k, scores.shape[1])
-                found = np.argpartition(scores, -n, axis=1)[:, -n:].ravel()
-                which = np.repeat(np.arange(len(scores)), n)
-            for column, values in zip(out, (query_ids[part][which], vec_ids[found], scores[which, found])):
-                column.append(values.astype(np.int64))
-    return pa.table(dict(zip(("query_id", "vec_id", "part"), map(np.concatenate, out))))
-
-
-def _products(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Inner product of each two whole-number vectors of the same length."""
-    ends = np.concatenate([[0], np.cumsum(a.value_lengths().to_numpy())])
-    sums = np.concatenate([[0], np.cumsum(a.flatten().to_numpy() * b.flatten().to_numpy())])
-    return pa.array(sums[ends[1:]] - sums[ends[:-1]])
+                n = min(k, len(vec_ids))
+                reached = np.zeros(scores.shape[1:], bool)
+                for lead in np.argpartition(scores, -n, axis=2)[:, :, -n:]:
+                    np.put_along_axis(reached, lead, True, axis=1)
+            which, at = np.nonzero(reached)
+            score = scores[:, which, at].sum(axis=0).astype(np.int64)
+            order = np.lexsort((vec_ids[at], -score, which))
+            first = np.searchsorted(which, which)  # where the entries of each query begin
+            order = order[np.arange(len(order)) - first < k]
+            for column, values in zip(out, (query_ids[part][which[order]], vec_ids[at[order]], score[order])):
+                column.append(values)
+    return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, out))))
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:
@@ -118,38 +119,22 @@ def top_scores(queries: DataFrame, candidates: DataFrame, k: int = 5, scale: int
 
     query_blocks, row_blocks = blocks(asked), blocks(rows, spark.sparkContext.defaultParallelism)
 
-    def sliced(frame: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        """Slices of the rows, each against all blocks of the other kind."""
-        width = F.ceil(F.size("vector") / SLICES).cast("int")
-        part = F.slice("vector", F.col("at") * width + 1, width)
-        return (frame.withColumn("width", F.size("vector"))
-                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"))
+    def dealt(frame: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
+        """Each row goes to one block of its own kind, against all of the other."""
+        return (frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
-                .withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
-                .withColumn("slice", part).drop("vector"))
+                .withColumn("width", F.size("vector")))
 
-    keys = ("query_block", "row_block", "width", "at")
+    keys = ("query_block", "row_block", "width")
+    right = dealt(rows, "row_block", row_blocks, "query_block", query_blocks).groupBy(*keys)
 
-    def entries(asked: DataFrame, k: int | None) -> DataFrame:
-        left = sliced(asked, "query_block", query_blocks, "row_block", row_blocks).groupBy(*keys)
-        right = sliced(rows, "row_block", row_blocks, "query_block", query_blocks).groupBy(*keys)
+    def highest(asked: DataFrame) -> DataFrame:
+        left = dealt(asked, "query_block", query_blocks, "row_block", row_blocks).groupBy(*keys)
         return left.cogroup(right).applyInArrow(lambda a, b: _entries(a, b, k), _ENTRIES)
 
-    product = F.arrow_udf(_products, "long")
-
-    def resolved(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked")), "query_id")
-                .join(rows, "vec_id").select("query_id", "vec_id", product("asked", "vector").alias("score")))
-
-    lists = _best(entries(asked, k).withColumnRenamed("part", "score"), k * SLICES)
-    cutoff = (_best(resolved(lists.select("query_id", "vec_id").distinct()), k).groupBy("query_id")
+    cutoff = (_best(highest(asked), k).groupBy(F.col("query_id").alias("vec_id"))
               .agg(F.when(F.count("*") == k, F.min("score")).alias("cutoff")))
-    share = F.expr(f"(cutoff - pmod(cutoff, {SLICES})) div {SLICES}")
-    marked = written(asked.join(cutoff.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
-                     .select("vec_id", "vector", F.coalesce(share, F.lit(-2**63)).alias("mark")))
-    found = written(entries(marked, None).groupBy("query_id", "vec_id")
-                    .agg(F.sum("part").alias("score"), F.count("*").alias("slices")))
-    complete = found.where(F.col("slices") == SLICES).select("query_id", "vec_id", "score")
-    scored = complete.unionAll(resolved(found.where(F.col("slices") < SLICES).select("query_id", "vec_id")))
-    return (_best(scored.where("query_id <> vec_id"), k - 1)
+    marked = written(asked.join(cutoff, "vec_id", "left")
+                     .select("vec_id", "vector", F.coalesce("cutoff", F.lit(-2**63)).alias("cutoff")))
+    return (_best(highest(marked).where("query_id <> vec_id"), k - 1)
             .select("query_id", "rank", "vec_id", "score"))
