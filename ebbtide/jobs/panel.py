@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.jobs.store import Snapshot
 from ebbtide.operators import collapse, panels, reshape, scaling, splits
-from ebbtide.sources import crawl
+from ebbtide.sources import crawl, csv_files
 
 
 def snap(spark: SparkSession, root: str) -> Snapshot:
@@ -29,6 +29,32 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     return crawl.ingest_report(t.posts, t.source_files)
 
 
+def _csv_tables(s: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """Posts and files of a folder of crawl CSV files, which are read once."""
+    rows = s.stored("csv_rows", lambda: csv_files.csv_rows(s.spark, s.root))
+    files = s.stored("csv_files", lambda: csv_files.csv_headers(rows, csv_files.csv_listing(s.spark, s.root)))
+    return csv_files.csv_posts(rows, files), files
+
+
+def ingest_crawl_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed posts of all usable CSV files below ``folder``; stored table."""
+    s = snap(spark, folder)
+    return s.stored("posts_conformed", lambda: crawl.conformed_posts(*_csv_tables(s)))
+
+
+def crawl_csv_report(spark: SparkSession, folder: str) -> DataFrame:
+    """``ingest_report`` on the CSV files below ``folder``."""
+    return crawl.ingest_report(*_csv_tables(snap(spark, folder)))
+
+
+def import_crawl_csv(spark: SparkSession, folder: str, root: str) -> None:
+    """Turn the CSV files below ``folder`` into the tables ``posts`` and
+    ``source_files`` of a new snapshot folder ``root``, for all other jobs."""
+    posts, files = _csv_tables(snap(spark, folder))
+    posts.write.parquet(f"{root.rstrip('/')}/posts.parquet")
+    files.drop("first").write.parquet(f"{root.rstrip('/')}/source_files.parquet")
+
+
 # ---------------------------------------------------------------- panels
 
 def weekly_panel_table(s: Snapshot) -> DataFrame:

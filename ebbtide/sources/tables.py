@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,22 +12,34 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-@dataclass
 class CrawlTables:
-    """The raw inputs: post rows, crawl-file headers, tracked names, text-model outputs."""
+    """The raw inputs: post rows, crawl-file headers, tracked names, text-model
+    outputs.  Each is opened at its first use, so a snapshot need only hold the
+    tables that a job reads."""
 
-    posts: DataFrame
-    source_files: DataFrame
-    community_list: DataFrame | None = None
-    post_scores: DataFrame | None = None
-    post_vectors: DataFrame | None = None
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "CrawlTables":
-        return cls(
-            posts=read_table(spark, root, "posts"),
-            source_files=read_table(spark, root, "source_files"),
-            community_list=read_table(spark, root, "community_list"),
-            post_scores=read_table(spark, root, "post_scores"),
-            post_vectors=read_table(spark, root, "post_vectors"),
-        )
+        return cls(spark, root)
+
+    @cached_property
+    def posts(self) -> DataFrame:
+        return read_table(self.spark, self.root, "posts")
+
+    @cached_property
+    def source_files(self) -> DataFrame:
+        return read_table(self.spark, self.root, "source_files")
+
+    @cached_property
+    def community_list(self) -> DataFrame:
+        return read_table(self.spark, self.root, "community_list")
+
+    @cached_property
+    def post_scores(self) -> DataFrame:
+        return read_table(self.spark, self.root, "post_scores")
+
+    @cached_property
+    def post_vectors(self) -> DataFrame:
+        return read_table(self.spark, self.root, "post_vectors")
