@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.jobs.panel import (collapse_spans_of, flags_table, row_split_of, snap,
-                                standardized_of)
+from ebbtide.jobs.panel import (collapse_spans_of, flags_table, model_table_of, row_split_of,
+                                snap, standardized_of)
 from ebbtide.jobs.store import Snapshot
 from ebbtide.operators.scaling import class_weights, weight_map
-from ebbtide.plans import baseline, explain, metrics, models
+from ebbtide.plans import backtest, baseline, explain, metrics, models
 from ebbtide.schema import FEATURES_28
 
 N_EXPLAINED = 200
@@ -89,6 +89,27 @@ def collapse_risk_timeline(spark: SparkSession, root: str) -> DataFrame:
     return models.risk_timeline(boosted_of(s), standardized_of(s), collapse_spans_of(s))
 
 
+BACKTEST_SCHEMA = ("community string, year_week date, test_year int, train_rows bigint, "
+                   "label int, prediction int, probability double")
+
+
+def backtest_of(s: Snapshot) -> DataFrame:
+    def build() -> DataFrame:
+        scored = backtest.yearly_backtest(model_table_of(s))
+        return s.spark.createDataFrame([], BACKTEST_SCHEMA) if scored is None else scored
+    return s.stored("yearly_backtest", build)
+
+
+def yearly_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted forecasts of each year, trained on the years before it."""
+    return backtest_of(snap(spark, root))
+
+
+def yearly_backtest_report(spark: SparkSession, root: str) -> DataFrame:
+    """ROC AUC, precision and recall of the backtest per year."""
+    return backtest.yearly_report(backtest_of(snap(spark, root)))
+
+
 def importance_of(s: Snapshot) -> DataFrame:
     return models.feature_importance(forest_of(s), FEATURES_28, s.spark)
 
