@@ -1,15 +1,17 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's states are contexts of preceding words, of any length.  A context is
-a state only if it predicts its next words better than the next shorter state
-does: each training word is predicted from all others, and the gains in log
-likelihood are summed over all occurrences of the context.  A word is scored
+The tree's states are contexts of preceding words: of 1 to 8 words, then of
+lengths that grow by half, without end.  A context is a state only if it
+diverges from the next shorter one, which must also occur after other words,
+and predicts its next words better than the next shorter state does: each
+training word is predicted from all others, and the gains in log likelihood are
+summed over all occurrences of the context.  A word is scored
 in the state of the longest suffix that the tree holds; its distribution mixes
 the counts seen there with that of the next shorter state.
 
 The counts stay spread over key ranges.  Blocks of documents ask about the
 words and contexts that they hold (see ``blocks``).  Each exchange tests the
-contexts of one length and counts those that are one word longer.  A context
+contexts of one length and counts those of the next.  A context
 that is no state is still lengthened while its occurrences leave room for a
 gain that a state needs, so the search ends only when no longer context can
 be one.
@@ -26,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ebbtide.llm import blocks
-from ebbtide.llm.tables import written
+from ebbtide.llm.tables import discard, written
 
 FOLDS, HELD_OUT = 5, 1
 #: Least gain of a state in log likelihood, over all its occurrences.
@@ -34,6 +36,10 @@ GAIN = 4.0
 #: Weight of the shorter state: this much, and this share of the occurrences.
 SHORTER, SHORTER_SHARE = 1.0, 0.5
 
+#: Contexts of every length up to this are tested, then fewer, as a passage that
+#: two texts share would need one exchange for each of its words.
+EVERY_LENGTH = 8
+
 _SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
            "base_score double, score double, n_states_used long")
 _END = np.uint64(0xE0D)
@@ -159,6 +165,11 @@ class _Block:
         return total, count
 
 
+def next_length(length: int) -> int:
+    """The length of the contexts that are tested after those of ``length``."""
+    return length + 1 if length < EVERY_LENGTH else length + length // 2
+
+
 def _held_out(table: pa.Table) -> np.ndarray:
     return np.array([i is not None and zlib.crc32(str(i).encode()) % FOLDS == HELD_OUT
                      for i in table["doc_id"].to_pylist()], bool)
@@ -211,9 +222,10 @@ def _without_context(block: _Block, answers: pa.Table) -> tuple[int, np.ndarray,
     return total, docs, _Tokens(np.arange(len(count)), chance, left_out, np.zeros(len(count)))
 
 
-def _tested(block: _Block, length: int, state: bytes, answers: pa.Table) -> tuple[_Tokens, np.ndarray]:
-    """Tokens with the outcome for their contexts of this length, and which of
-    them longer contexts may still predict better."""
+def _tested(block: _Block, length: int, state: bytes, answers: pa.Table
+            ) -> tuple[_Tokens, np.ndarray, np.ndarray]:
+    """Tokens with the outcome for their contexts of this length, which of them
+    longer contexts may still predict better, and how often each context occurs."""
     n = int(np.frombuffer(state, np.int64, 1)[0])
     state, columns = state[8:], []
     for kind in _Tokens.TYPES:
@@ -228,31 +240,32 @@ def _tested(block: _Block, length: int, state: bytes, answers: pa.Table) -> tupl
     return _Tokens(
         tokens.at, np.where(in_state, _mixed(count, total, tokens.chance), tokens.chance),
         np.where(in_state, _mixed(count, total, tokens.left_out, 1), tokens.left_out),
-        tokens.used | in_state), outcome & _OPEN > 0
+        tokens.used | in_state), outcome & _OPEN > 0, total
 
 
-def _lengthen(ranges: int, length: int, table: pa.Table, answers: pa.Table) -> pa.Table:
-    """Test the contexts of this length, and count those one word longer."""
-    if length > 1:
+def _lengthen(ranges: int, shorter_length: int, length: int, table: pa.Table, answers: pa.Table) -> pa.Table:
+    """Test the contexts of this length, and count those of the next."""
+    if shorter_length:
         state = blocks.state_of(answers)
         head = 16 + table.num_rows * _DOC.itemsize
         if len(state) == head:
             return _state(table["block"][0].as_py(), ranges, state)
     block = _Block(table, ranges)
-    if length == 1:
+    if not shorter_length:
         train_tokens, docs, tokens = _without_context(block, answers)
         is_open = np.ones(len(tokens.at), bool)
+        before = np.full(len(tokens.at), -1)
         asked = block.place >= 1
     else:
         train_tokens = np.frombuffer(state, np.int64, 1)[0]
         docs = np.frombuffer(state[16:head], _DOC).copy()
-        tokens, is_open = _tested(block, length - 1, state[head:], answers)
+        tokens, is_open, before = _tested(block, shorter_length, state[head:], answers)
         asked = block.place[tokens.at] >= length
     total, count = np.zeros((2, len(tokens.at)), np.int64)
     total[asked], count[asked] = block.counts(tokens.at[asked], length, answers)
     is_open &= total > 1  # with one occurrence left out, some must remain
     tokens.where(~is_open).close(docs, block.doc)
-    tokens, total, count = tokens.where(is_open), total[is_open], count[is_open]
+    tokens, total, count, before = tokens.where(is_open), total[is_open], count[is_open], before[is_open]
     head = np.array([train_tokens, 0]).tobytes() + docs.tobytes()
     if not len(tokens.at):
         return _state(block.number, ranges, head)
@@ -260,13 +273,15 @@ def _lengthen(ranges: int, length: int, table: pa.Table, answers: pa.Table) -> p
     # No longer context can do better than one that only this word follows.
     shorter = tokens.left_out.astype(float)
     keys, first, which = np.unique(block.contexts(tokens.at, length), return_index=True, return_inverse=True)
-    notes = [np.bincount(which, np.where(block.train[tokens.at], np.log(longer / shorter), 0), len(keys))
-             for longer in (_mixed(count, total, shorter, 1), _mixed(count, count, shorter, 1))]
+    # One that occurs as often as the shorter context has nothing new to say.
+    notes = [np.bincount(which, np.where(block.train[tokens.at] & counts, np.log(longer / shorter), 0), len(keys))
+             for longer, counts in ((_mixed(count, total, shorter, 1), total != before),
+                                    (_mixed(count, count, shorter, 1), True))]
     state = b"".join([head, np.int64(len(tokens.at)).tobytes(), *(c.tobytes() for c in tokens.columns),
                       _small(count), _small(total[first])])
     return pa.concat_tables([
         _ask(block.number, ranges, _TESTS, keys, np.rint(np.stack(notes, 1) * _STEPS).astype(np.int64)),
-        *block.ask_counts(tokens.at[block.place[tokens.at] > length], length + 1),
+        *block.ask_counts(tokens.at[block.place[tokens.at] >= next_length(length)], next_length(length)),
         _state(block.number, ranges, state)])
 
 
@@ -305,15 +320,18 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     texts = texts.repartition(ranges, "block").persist(StorageLevel.DISK_ONLY)
     by_block = texts.groupBy("block")
     questions = by_block.applyInArrow(lambda t: _count_words(ranges, t), blocks.QUESTIONS)
-    length = 0
+    shorter, length = 0, 1
+    answers, old = None, None
     try:
         while True:
-            answers = written(blocks.resolve(questions, ranges, lambda q: _sums(q, ranges)))
+            answers, old = written(blocks.resolve(questions, ranges, lambda q: _sums(q, ranges))), answers
+            if old:
+                discard(old)
             if answers.where("range >= 0").isEmpty():
                 break
-            length += 1
             questions = by_block.cogroup(answers.groupBy("block")).applyInArrow(
-                partial(_lengthen, ranges, length), blocks.QUESTIONS)
+                partial(_lengthen, ranges, shorter, length), blocks.QUESTIONS)
+            shorter, length = length, next_length(length)
         return written(by_block.cogroup(answers.groupBy("block")).applyInArrow(_score, _SCORES))
     finally:
         texts.unpersist()

@@ -12,6 +12,9 @@ from ebbtide.session import work_dir
 #: White-space separated words, as the jobs of this package count them.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Folder of each table that ``written`` returned.
+_folders: dict[int, str] = {}
+
 
 def _remove(spark: SparkSession, path: str) -> None:
     context = spark.sparkContext
@@ -31,7 +34,14 @@ def written(frame: DataFrame) -> DataFrame:
     path = f"{work_dir(spark)}/tables/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     atexit.register(_remove, spark, path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _folders[id(stored)] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove a table that ``written`` returned and that no later step reads."""
+    _remove(stored.sparkSession, _folders.pop(id(stored)))
 
 
 def unused(frame: DataFrame, name: str) -> str:

@@ -28,8 +28,8 @@ def plain_scores(rows):
     for d, _, _, chance, _ in tokens:
         base[d] += math.log10(chance)
 
-    # All contexts that occur more than once are tested, however long.
-    size, left = 1, tokens
+    # Contexts that occur more than once are tested at each length of the tree.
+    size, left, before = 1, tokens, {}
     while left:
         found = defaultdict(list)
         for token in left:
@@ -41,14 +41,16 @@ def plain_scores(rows):
             if n < 2:
                 continue
             left += same
+            new = before.get(id(same[0])) != n
+            before.update({id(t): n for t in same})
             after = Counter(docs[d][1][k] for d, k, train, _, _ in same if train)
             longer = [[(max(after[docs[t[0]][1][t[1]]] - less, 0) + weight * t[3 + less]) / (n - less + weight)
                        for less in (0, 1) for weight in [tree.SHORTER + tree.SHORTER_SHARE * (n - less)]]
                       for t in same]
-            if sum(math.log(new[1] / t[4]) for t, new in zip(same, longer) if t[2]) >= tree.GAIN:
-                for t, new in zip(same, longer):
-                    t[3:] = new
-        size += 1
+            if new and sum(math.log(chances[1] / t[4]) for t, chances in zip(same, longer) if t[2]) >= tree.GAIN:
+                for t, chances in zip(same, longer):
+                    t[3:] = chances
+        size = tree.next_length(size)
     score = [0.0] * len(docs)
     for d, _, _, chance, _ in tokens:
         score[d] += math.log10(chance)
