@@ -40,11 +40,12 @@ _ANY_HEX = re.compile(r"(?:[0-9a-f]{2}){32,}|(?:[0-9A-F]{2}){32,}")
 # Between two lines of a key: a line break, or one written as \n or \r\n, as in
 # JSON (with more backslashes where that is quoted again), and indentation.
 _BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
-# Base64 of at least 40 characters: in lines, as key files hold it, or in one
-# run of the alphabet for addresses.  The n of a written break is not part of it.
+# Base64 of at least 40 characters, in lines as key files hold it.  The n of a
+# written break is not part of it.
 _BASE64 = re.compile(
-    rf"(?!(?<=\\)n)(?:[A-Za-z0-9+/]{{40,}}(?:{_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}"
-    r"|[A-Za-z0-9_-]{40,}={0,2})")
+    rf"(?!(?<=\\)n)[A-Za-z0-9+/]{{40,}}(?:{_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
+# The same in one run of the alphabet for addresses.
+_URL_BASE64 = re.compile(r"[A-Za-z0-9_-]{40,}={0,2}")
 
 _SEQUENCE, _INTEGER, _OCTETS, _OBJECT_ID = 0x30, 0x02, 0x04, 0x06
 
@@ -131,12 +132,21 @@ def is_signed_token(text: str) -> bool:
     head, claims, _ = map(_decoded, text.split("."))
     try:
         header, body = json.loads(head or b""), json.loads(claims or b"")
-    except ValueError:
+    except (ValueError, RecursionError):  # no JSON, or nested deeper than any header
         return False
     return (isinstance(header, dict) and isinstance(body, dict)
             and isinstance(header.get("alg"), str) and header["alg"].lower() != "none")
 
 
+def _holds_key(data: bytes | None) -> bool:
+    """Whether ``data`` is a private key, or a key file that was encoded again."""
+    if not data:
+        return False
+    return is_private_key(data) or (
+        data.lstrip().startswith(b"-----BEGIN")
+        and any(kind == "key" for kind, _, _ in _structured(data.decode("latin-1"))))
+
+
 def _structured(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _TOKEN.finditer(text):
         if is_signed_token(m[0]):
@@ -149,10 +159,12 @@ def _structured(text: str) -> Iterator[tuple[str, int, int]]:
         # The last line may still be such a word where a key does not tell its length.
         breaks = [b.start() for b in _BREAK.finditer(run)]
         for end in (len(run), *breaks[-1:]):
-            data = _decoded(run[:end])
-            if data and is_private_key(data):
+            if _holds_key(_decoded(run[:end])):
                 yield "key", m.start(), m.start() + end
                 break
+    for m in _URL_BASE64.finditer(text):
+        if ("-" in m[0] or "_" in m[0]) and _holds_key(_decoded(m[0])):
+            yield "key", m.start(), m.end()
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -208,7 +220,8 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", length_col: str | No
                    mask: str = "[secret]") -> DataFrame:
     """Put ``mask`` in place of every secret; all rows and columns stay.
 
-    Rows without secrets are unchanged.  ``length_col``, if given, is set to
+    Rows without secrets are unchanged, as are null texts; repeated rows all
+    stay.  ``length_col``, if given, is set to
     the new number of characters where the text changed.
     """
     ship_package(docs.sparkSession)

@@ -82,6 +82,30 @@ def test_keys_in_lines_of_other_formats():
     assert structured(f"{blob}\n  more\n  words") == [("key", blob)]
 
 
+def test_keys_in_the_alphabet_for_addresses():
+    """Made-up keys of many sizes, with its two own characters at any place."""
+    for n in range(300):
+        key = der(0x30, der(2, b"\0"), *[der(2, bytes((n * 7 + i * k) % 256 for k in range(20))) for i in range(8)])
+        blob = base64.urlsafe_b64encode(key).decode()
+        assert structured(f"?key={blob}&x=1") == [("key", blob)]
+        assert structured(f"?key={blob.rstrip('=')}&x=1") == [("key", blob.rstrip("="))]
+
+
+def test_key_files_that_are_encoded_again():
+    for key in (RSA, PKCS8):
+        blob = base64.b64encode(key).decode()
+        lines = "\n".join(blob[i:i + 64] for i in range(0, len(blob), 64))
+        again = base64.b64encode(f"-----BEGIN KEY-----\n{lines}\n-----END KEY-----\n".encode()).decode()
+        assert structured(f"data:\n  tls.key: {again}\n") == [("key", again)]
+    notes = base64.b64encode(b"-----BEGIN NOTES-----\n" + b"nothing to hide " * 9).decode()
+    assert structured(notes) == []
+
+
+def test_deeply_nested_header_is_no_token():
+    head = base64.urlsafe_b64encode(b'{"alg":' + b"[" * 200_000).decode().rstrip("=")
+    assert structured(f"{head}.{head}.x") == []
+
+
 def test_signed_tokens():
     good = token({"alg": "HS256"})
     assert structured(f"Bearer {good}.") == [("token", good)]
