@@ -27,15 +27,20 @@ from pyspark.sql.window import Window
 from ebbtide.llm.blocks import pair_hash, window_hash, word_hashes
 from ebbtide.llm.components import components
 from ebbtide.llm.tables import unused, written
+from ebbtide.plans.joins import broadcast_if_bounded
 from ebbtide.session import ship_package
 
 SHINGLE = 5
 #: Least percentage of shared shingles of linked documents.
 SIMILARITY = 75
 #: A band holds the smallest and largest shingle of two permutations.  A pair
-#: at the least similarity is missed by all bands 5 times in a million.
+#: at the least similarity is missed by all bands 5 times in a million, if the
+#: sets are large, and up to 100 times if they have a few shingles.
 BANDS = 32
 
+#: Most keys that are broadcast, about 16 bytes each.
+BROADCAST_KEYS = 1_000_000
+
 #: Shingles of a part of a band, and of the bands that a task compares.
 ITEMS = 250_000
 #: Numbers in a matrix of sets and shingles.
@@ -199,18 +204,10 @@ def _groups(members: DataFrame, sets: DataFrame) -> DataFrame:
     return components(links.union(_compare(rest, sets)))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Groups of documents that share at least 75% of their shingles.
-
-    Returns ``doc_id, n_shingles, component_id, kept, text_key`` for every
-    row.  The component is the smallest id that links reach, and its document
-    is kept.  Words are runs without white space, with A to Z in lower case.
-    ``text_key`` is a hash of the text.
-
-    Texts without words link with nothing and are kept.  A row without id is
-    kept only if no row of its group has one.  Rows with the same id and text
-    get the same result.  Other columns are not read.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, text_key, n_shingles, first`` of every row: ``first`` is the
+    smallest ``doc_id`` and ``text_key`` of its group, ids before rows without
+    one, and null for a text without words."""
     ship_package(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"),
@@ -220,20 +217,42 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = rows.where("n_shingles > 0").dropDuplicates(["node"])
     banded = nodes.select(F.explode("bands").alias("band"), "node", "text_key", F.col("n_shingles").alias("size"))
     # Close copies share many bands; those with the same smallest node become one.
-    shared = (banded.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("centre"))
-              .where("n > 1").drop("n"))
-    members = written(banded.join(shared, "band").select(
+    shared = written(banded.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("centre"))
+                     .where("n > 1").drop("n"))
+    members = written(banded.join(_small(shared), "band").select(
         F.col("centre").alias("band"), "node", "text_key", "size").distinct())
-    wanted = members.select("node", F.col("text_key").alias("key")).distinct()
-    sets = written(texts.select("text_key", "text").join(wanted, F.col("text_key") == F.col("key"))
+    wanted = written(members.select("node", F.col("text_key").alias("key")).distinct())
+    sets = written(texts.select("text_key", "text").join(_small(wanted), F.col("text_key") == F.col("key"))
                    .select("node", "text").dropDuplicates(["node"])
                    .mapInArrow(_sets, "node long, items array<long>"))
     groups = _groups(members.select("band", "node", "size"), sets)
     named = rows.drop("bands").join(groups, "node", "left").withColumn(
         "group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
-    smallest = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
-    return named.join(smallest, "group", "left").select(
+    first = named.where("group is not null").groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first"))
+    return named.join(first, "group", "left").select("doc_id", "text_key", "n_shingles", "first")
+
+
+def _small(keys: DataFrame) -> DataFrame:
+    """A stored table of two numbers a row, for a broadcast if it is no larger
+    than ``BROADCAST_KEYS``, so that the other side stays where it is."""
+    return broadcast_if_bounded(keys, keys.count(), BROADCAST_KEYS)
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Groups of documents that share at least 75% of their shingles.
+
+    Returns ``doc_id, n_shingles, component_id, kept, text_key`` for every
+    row.  The component is the smallest id that links reach, and its document
+    is kept.  Words are runs without white space, with A to Z in lower case.
+    ``text_key`` is a hash of the text.
+
+    Texts without words link with nothing and are kept.  A row without id is
+    kept only if no row of its group has one.  Rows with the same id and text
+    get the same result.  Other columns are not read.
+    """
+    component = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    return _grouped(docs, id_col, text_col).select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"), "text_key")
 
@@ -241,16 +260,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of near-duplicates, with all columns.
 
-    It is a row with the smallest id; of several such rows one stays.  Texts
-    without words all stay.
+    It is the row with the smallest id, then text hash; of several such rows
+    one stays.  Texts without words all stay, as do unrelated texts with the
+    same id.
     """
-    found = near_duplicates(docs, id_col, text_col).where("kept and n_shingles > 0").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"), "component_id").distinct()
-    key, number = unused(docs, "text_key"), unused(docs, "copy")
-    words = F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    rows = docs.withColumn(key, F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
-    kept = rows.where(words).join(
-        found, F.col(id_col).eqNullSafe(F.col("kept_id")) & (F.col(key) == F.col("kept_key")))
-    one = Window.partitionBy(F.col(id_col), F.when(F.col(id_col).isNull(), F.col(key))).orderBy(key)
-    kept = kept.withColumn(number, F.row_number().over(one)).where(F.col(number) == 1)
-    return kept.select(*docs.columns).union(docs.where(~words))
+    grouped = _grouped(docs, id_col, text_col).where("first is not null")
+    leads = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    text, number = unused(docs, "text_key"), unused(docs, "copy")
+    own, key = unused(docs, "own_id"), unused(docs, "own_key")
+    # Most rows are the only one of their group: only the others are listed.
+    listed = written(grouped.groupBy(F.col("doc_id").alias(own), F.col("text_key").alias(key))
+                     .agg(F.min(leads).alias(number), F.count("*").alias("n"))
+                     .where(~F.col(number) | (F.col("n") > 1)).drop("n"))
+    listed = broadcast_if_bounded(listed, listed.count(), BROADCAST_KEYS)
+    rows = docs.withColumn(text, F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
+    same = F.col(id_col).cast("long").eqNullSafe(F.col(own)) & (F.col(text) == F.col(key))
+    one = Window.partitionBy(own, key).orderBy(F.lit(0))
+    repeated = (rows.join(listed.where(number), same).withColumn(number, F.row_number().over(one))
+                .where(F.col(number) == 1))
+    return rows.join(listed, same, "left_anti").select(*docs.columns).union(repeated.select(*docs.columns))

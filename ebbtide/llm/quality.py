@@ -128,8 +128,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         rows = features(texts)
         return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), WIDTH).cast(pa.list_(pa.float32()))
 
-    rows = (docs.join(F.broadcast(chosen), F.col(id_col) == F.col("labelled"))
-            .select("labelled", "label", vector(F.col(text_col)).alias("values"))
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .join(F.broadcast(chosen), F.col("id") == F.col("labelled"))
+            .select("labelled", "label", vector("text").alias("values"))
             .orderBy("labelled").limit(sample).toArrow())
     label = rows["label"].to_numpy()
     if not 0 < label.sum() < len(label):

@@ -92,3 +92,11 @@ def test_odd_rows(odd_documents):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [-3, 0, 1, 3, 4, 5, 5, 7, 9]
     assert minhash.near_duplicates(odd_documents.limit(0)).count() == 0
     assert minhash.drop_near_duplicates(odd_documents.limit(0)).count() == 0
+
+
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    rows = [(1, "one two three four five six", "a"), (1, "another text that has other words", "b"),
+            (1, "one two three four five six", "c"), (2, "One two three four five six", "d"),
+            (None, "no id but these words here", "e"), (None, "no id but these words here", "f")]
+    kept = minhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component_id string"))
+    assert sorted((r.doc_id or 0, r.text[:3]) for r in kept.collect()) == [(0, "no "), (1, "ano"), (1, "one")]

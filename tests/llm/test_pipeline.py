@@ -32,8 +32,13 @@ def test_stages(spark, sf01):
 
 
 def test_odd_and_empty_rows(spark, sf01, odd_documents):
+    """All stages on odd rows, with columns that the stages' own steps could use."""
     docs = odd_documents.withColumn("n_chars", odd_documents.doc_id)
-    for frame in (docs, docs.limit(0)):
-        for _, stage in corpus_pipeline.STAGES:
+    for name in ("label", "labelled", "component_id", "kept_id", "text_key", "first", "id", "values", "copy"):
+        docs = docs.withColumn(name, odd_documents.source)
+    for frame, ids in ((docs, {r.doc_id for r in docs.collect()}), (docs.limit(0), set())):
+        for name, stage in corpus_pipeline.STAGES:
             frame = corpus_pipeline.written(stage(spark, frame, sf01))
-        assert frame.count() >= 0
+            assert frame.columns[:len(docs.columns)] == docs.columns
+            assert {r.doc_id for r in frame.collect()} <= ids
+        assert (frame.count() > 0) == bool(ids)
