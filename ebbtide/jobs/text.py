@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.functions.scores import MULTI_LABEL_MODEL
 from ebbtide.jobs.panel import flags_table, snap, weekly_panel_table
 from ebbtide.jobs.store import Snapshot
-from ebbtide.operators import collapse, inference, text
+from ebbtide.operators import collapse, inference, text, word_models
 from ebbtide.schema import KEYS
+from ebbtide.sources.tables import read_table
 
 SAMPLE_SIZE = 100
 SAMPLE_SEED = 42
@@ -118,6 +119,22 @@ def state_text_profile(spark: SparkSession, root: str) -> DataFrame:
     return text.state_text_profile(flags_table(s), weekly_toxicity_of(s), drift_of(s))
 
 
+def score_text_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Label probabilities of every eligible text by the word weights of table
+    ``toxicity_words``; stored table."""
+    s = snap(spark, root)
+    return s.stored("text_scores", lambda: word_models.word_scores(
+        eligible_of(s), read_table(spark, s.root, "toxicity_words")))
+
+
+def embed_text_batch(spark: SparkSession, root: str) -> DataFrame:
+    """A vector for every eligible text by the word vectors of table
+    ``encoder_words``; stored table."""
+    s = snap(spark, root)
+    return s.stored("text_vectors", lambda: word_models.word_embeddings(
+        eligible_of(s), read_table(spark, s.root, "encoder_words")))
+
+
 def score_post_texts(spark: SparkSession, root: str, load_classifier,
                      model: str = MULTI_LABEL_MODEL, on_error: str = "raise") -> DataFrame:
     """Run a pretrained toxicity classifier over every eligible text, cut to
