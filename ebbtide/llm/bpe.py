@@ -302,9 +302,12 @@ def round_trip(docs: DataFrame, text_col: str = "text", ids_col: str = "ids", de
     @F.arrow_udf("ids array<int>, decoded string")
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(definition.value)
-        for texts in batches:
+
+        def coded(texts: pa.Array) -> pa.Array:
             ids = _encoded(tokenizer, texts)
-            yield pa.StructArray.from_arrays([ids, _decoded(tokenizer, ids)], ["ids", "decoded"])
+            return pa.StructArray.from_arrays([ids, _decoded(tokenizer, ids)], ["ids", "decoded"])
+
+        return map(coded, batches)  # which, unlike a loop, holds no batch while it waits for the next
 
     coded = docs.withColumn(both, code(F.col(text_col)))
     return coded.withColumns({ids_col: F.col(both)["ids"], decoded_col: F.col(both)["decoded"]}).drop(both)
