@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.jobs.panel import snap
 from ebbtide.operators import collapse, panels
+from ebbtide.plans.joins import broadcast_if_bounded
 from ebbtide.schema import KEYS
 from ebbtide.streaming.panel_store import PanelStore
 
@@ -27,16 +28,18 @@ def upsert_weekly_panel(spark: SparkSession, posts: DataFrame, source_files: Dat
                         store_path: str, cutoff: dt.datetime) -> DataFrame:
     """Store the panel of files modified up to ``cutoff``, then merge the rest.
 
-    The second merge reads and rewrites only the community buckets the new
-    files touch.  Both merges are recorded in the store's ledger, so running
-    the job again over the same store changes nothing, and a third merge of
-    the same files adds nothing because every file is already listed.
+    Each merge takes only the posts of its own files, and the second one works
+    out anew only the community buckets that they touch.  Both are recorded in
+    the store's ledger, so running the job again over the same store changes
+    nothing.
     """
     store = PanelStore(spark, store_path)
-    old = source_files.filter(F.col("modified_utc") <= F.lit(cutoff))
-    store.merge(posts, old, merge_id=0)
-    store.merge(posts, source_files, merge_id=1)
-    store.merge(posts, source_files, merge_id=2)
+    is_old = F.coalesce(F.col("modified_utc") <= F.lit(cutoff), F.lit(False))
+    for merge_id, part in enumerate([is_old, ~is_old]):
+        files = source_files.where(part)
+        paths = files.select(F.col("file_path").alias("source_file"))
+        store.merge(posts.join(broadcast_if_bounded(paths, files.count()), "source_file",
+                               "left_semi"), files, merge_id)
     return store.panel()
 
 

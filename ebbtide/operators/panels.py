@@ -31,7 +31,10 @@ def period_start(ts, grain: str):
     return F.trunc(F.date_from_unix_date(day), grain)
 
 
-def _file_partials(posts: DataFrame, grain: str, metrics: list[str]) -> DataFrame:
+def file_partials(posts: DataFrame, grain: str = "week", metrics: list[str] = _SUMMED,
+                  by: tuple[str, ...] = ()) -> DataFrame:
+    """Sums and counts of post rows per file, raw community, period and whether
+    the bot flag is missing (and per ``by``).  No header is needed yet."""
     # Known bots are dropped at the scan; rows with an unknown flag are kept
     # until the header says whether the column exists.
     rows = posts.filter(F.col("is_bot").isNull() | ~F.col("is_bot"))
@@ -40,7 +43,7 @@ def _file_partials(posts: DataFrame, grain: str, metrics: list[str]) -> DataFram
     for m in metrics:
         aggs += [F.sum(m).alias(f"s_{m}"), F.count(m).alias(f"c_{m}")]
     return rows.groupBy(
-        "source_file", "community",
+        "source_file", *by, "community",
         period_start(F.col("created_utc"), grain).alias("period"),
         F.col("is_bot").isNull().alias("bot_unknown"),
     ).agg(*aggs)
@@ -51,9 +54,21 @@ def panel_state(posts: DataFrame, source_files: DataFrame, grain: str = "week",
     """Additive per-(community, period) state: id counts, metric sums and
     non-null counts, nsfw counts, after all per-file rules.
 
-    Every rule is decided within one file, so the state of a set of files is
-    the sum of the states of its parts; incremental jobs merge states by
-    adding them.
+    Every rule is decided within one file, so incremental jobs keep the partial
+    sums of each file and work out the state of some communities from them.
+    """
+    partial = file_partials(posts, grain, _metrics(monthly_rules))
+    return state_of_partials(partial, source_files, monthly_rules)
+
+
+def state_of_partials(partial: DataFrame, source_files: DataFrame, monthly_rules: bool = False
+                      ) -> DataFrame:
+    """Panel state from the rows of ``file_partials``, by the headers of their files.
+
+    A file without any community name belongs to the community of its file
+    name.  If ``partial`` does not hold all rows of its files, it must say so
+    for the whole file: ``named_flagged`` and ``named_unflagged`` are true if a
+    row with, or without, a bot flag names a community.
     """
     metrics = _metrics(monthly_rules)
     layouts = file_layouts(source_files).filter(
@@ -62,14 +77,15 @@ def panel_state(posts: DataFrame, source_files: DataFrame, grain: str = "week",
         layouts.select("file_path", "stem", "has_is_bot", "has_community",
                        *[f"has_{m}" for m in metrics]),
         source_files.count())
-    partial = _file_partials(posts, grain, metrics)
     kept = (partial.join(layouts, partial.source_file == layouts.file_path, "inner")
             .filter(~F.col("bot_unknown") | ~F.col("has_is_bot")))
-    by_file = Window.partitionBy("source_file")
-    named = F.max(F.col("community").isNotNull().cast("int")).over(by_file)
+    if "named_flagged" in partial.columns:
+        named = F.col("named_flagged") | (F.col("named_unflagged") & ~F.col("has_is_bot"))
+    else:
+        named = F.max(F.col("community").isNotNull()).over(Window.partitionBy("source_file"))
     resolved = kept.withColumn(
         "community",
-        F.when(~F.col("has_community") | (named == 0), F.col("stem"))
+        F.when(~F.col("has_community") | ~named, F.col("stem"))
         .otherwise(F.col("community")))
     resolved = resolved.filter(F.col("community").isNotNull() & F.col("period").isNotNull())
     # An absent column is 0 in every row of its file: the sum stays 0 and every
@@ -92,13 +108,6 @@ def _state_columns(metrics: list[str]) -> list[str]:
     return ["n_ids", "n_nsfw"] + [f"{k}_{m}" for m in metrics for k in ("s", "c")]
 
 
-def add_states(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Sum two panel states key by key (keys of either side kept)."""
-    cols = [c for c in a.columns if c not in ("community", "period")]
-    return a.unionByName(b).groupBy("community", "period").agg(
-        *[F.sum(c).alias(c) for c in cols])
-
-
 def panel_from_state(state: DataFrame, grain: str = "week", monthly_rules: bool = False
                      ) -> DataFrame:
     """Panel metrics from a state: totals are sums, means are sum / count."""

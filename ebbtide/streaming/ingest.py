@@ -1,12 +1,14 @@
 """Incremental ingestion of crawl files as they land.
 
-Landed files hold post rows (the posts schema, ``source_file`` included), one
-landed file per crawl file, so every per-file rule sees a whole file inside
-one micro-batch.  Structured Streaming's file source and checkpoint decide
-which landed files a batch covers; ``foreachBatch`` conforms them and writes
-the batch under its own id, so a replayed batch overwrites its own output
-instead of appending twice.  A ledger of ingested crawl paths makes a path
-that lands again add nothing.
+A landed copy is one entry of the landing folder: a Parquet file, or a folder
+whose files may arrive one by one.  Its rows have the posts schema and may
+come from many crawl files.  The first copy that brings rows of a crawl path
+is that path's copy: all its parts enter, in whichever batch they arrive, and
+rows of the path in any other copy are repeats that add nothing.
+
+Landed rows are stored as they are.  What depends on a whole crawl file (its
+header, or whether it names any community) is decided when the table is read,
+so neither parts nor headers that arrive later lose or change a row.
 """
 
 from __future__ import annotations
@@ -17,69 +19,74 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.schema import POST_COLUMNS, POST_SCHEMA
 from ebbtide.sources.crawl import conformed_posts, ingest_report
+from ebbtide.streaming.batches import BatchLog
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+# Column of landed rows: the entry of the landing folder that they came in.
+COPY = "landed_copy"
 
 
 def landed_posts(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
-    """Streaming DataFrame of landed post rows, oldest landed files first."""
+    """Streaming DataFrame of landed post rows, oldest landed files first, with
+    the landed copy of each in ``landed_copy``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing.rstrip("/"))
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    depth = store.makeQualified(folder).depth()
+    path = F.regexp_replace("_metadata.file_path", r"^[A-Za-z0-9+.-]+:(//[^/]*)?", "")
     # Copied crawl files may keep old modification times, so no file is
     # skipped for its age.
     return (spark.readStream.schema(POST_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false")
             .option("maxFileAge", "36500d")
-            .parquet(landing))
+            .option("recursiveFileLookup", "true")
+            .parquet(landing)
+            .select("*", F.split(path, "/")[depth + 1].alias(COPY)))
 
 
 class PostTable:
-    """The appended posts table, its ledger of crawl paths and rejections."""
+    """The posts of all landed crawl files."""
+
+    _ROWS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in POST_SCHEMA) \
+        + f", {COPY} string"
+    _COPIES = f"source_file string, {COPY} string, batch bigint"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def ledger(self) -> DataFrame | None:
-        p = f"{self.path}/files"
-        return self.spark.read.parquet(p) if _exists(self.spark, p) else None
-
-    def rows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/rows").select(*POST_COLUMNS)
-
-    def rejected(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/rejected").drop("batch")
-
-    def append_batch(self, batch: DataFrame, source_files: DataFrame, batch_id: int) -> None:
-        """Conform one micro-batch and write it under ``batch=<id>``."""
-        files = source_files.join(batch.select(F.col("source_file").alias("file_path"))
-                                  .distinct(), "file_path", "left_semi")
-        seen = self.ledger()
-        if seen is not None:
-            files = files.join(seen.filter(F.col("batch") != batch_id).select("file_path"),
-                               "file_path", "left_anti")
-        files = files.cache()
-        rows = batch.join(files.select(F.col("file_path").alias("source_file")),
-                          "source_file", "left_semi")
-        conformed_posts(rows, files).write.mode("overwrite") \
-            .parquet(f"{self.path}/rows/batch={batch_id}")
-        report = ingest_report(rows, files).filter(F.col("status") == "rejected")
-        report.write.mode("overwrite").parquet(f"{self.path}/rejected/batch={batch_id}")
-        files.select("file_path").write.mode("overwrite") \
-            .parquet(f"{self.path}/files/batch={batch_id}")
-        files.unpersist()
-
-
-def start_incremental_ingest(spark: SparkSession, landing: str, source_files: DataFrame,
-                             table: str, checkpoint: str, files_per_batch: int = 8
-                             ) -> StreamingQuery:
+        self.log = BatchLog(spark, path)
+
+    def append_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add landed rows; a batch id that was added before changes nothing."""
+        if batch_id in self.log.committed():
+            return
+        attempt = self.log.attempt(batch_id)
+        self.log.write(batch.select(*POST_COLUMNS, COPY), "rows", attempt)
+        copies = self.log.read("rows", self._ROWS, [attempt]).select("source_file", COPY).distinct()
+        self.log.write(copies.withColumn("batch", F.lit(batch_id).cast("long")), "copies", attempt)
+        self.log.commit(attempt)
+
+    def landed(self) -> DataFrame:
+        """Landed rows as they came, without those of repeated copies."""
+        attempts = list(self.log.committed().values())
+        first = (self.log.read("copies", self._COPIES, attempts).groupBy("source_file")
+                 .agg(F.min(F.struct("batch", COPY))[COPY].alias(COPY)))
+        return (self.log.read("rows", self._ROWS, attempts)
+                .join(first, ["source_file", COPY], "left_semi").select(*POST_COLUMNS))
+
+    def rows(self, source_files: DataFrame) -> DataFrame:
+        """Conformed posts of all accepted files whose headers are known."""
+        return conformed_posts(self.landed(), source_files)
+
+    def rejected(self, source_files: DataFrame) -> DataFrame:
+        """Report of the landed files that lack a required column."""
+        return (ingest_report(self.landed(), source_files)
+                .where((F.col("status") == "rejected") & (F.col("row_count") > 0)))
+
+
+def start_incremental_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                             files_per_batch: int = 8) -> StreamingQuery:
     """Ingest every landed file not yet ingested, then stop (available-now)."""
     target = PostTable(spark, table)
     return (landed_posts(spark, landing, files_per_batch).writeStream
-            .foreachBatch(lambda df, bid: target.append_batch(df, source_files, bid))
+            .foreachBatch(target.append_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())

@@ -1,28 +1,45 @@
 """A stored weekly panel that new crawl files are merged into.
 
-The store keeps the panel's additive state (sums and counts per community and
-week) partitioned by a hash bucket of the community, plus a ledger of merged
-files.  A merge computes the state of the new files only, adds it to the
-stored state of the buckets it touches and overwrites just those bucket
-partitions (dynamic partition overwrite); untouched buckets are not read or
-written.  Every state row carries the id of the last merge applied to its
-bucket, so a merge that is replayed after a failure (a streaming micro-batch
-re-run with the same id) skips the buckets it already wrote and never counts
-a file twice.
+The store keeps partial sums of each crawl file (counts and sums per raw
+community and week) in buckets of the community that they may belong to, a
+ledger of files, and the panel state of each bucket.  A merge reads posts only
+to add their partial sums.  It then works out anew the state of the buckets
+that its files touch, from the partial sums of those buckets alone, and leaves
+all other buckets as they are.
+
+The ledger makes the result independent of how files arrive: parts of a file
+add up over merges, a second copy of a file adds nothing, and a file whose
+header is not known yet waits and enters with the merge that brings it.  A new
+state never overwrites an old one, it only replaces it once its merge is
+complete, so a merge can stop at any point and run again with the same id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ebbtide.operators import collapse
-from ebbtide.operators.panels import add_states, panel_from_state, panel_state
-from ebbtide.sources.crawl import post_files
+from ebbtide.operators.panels import file_partials, panel_from_state, state_of_partials
+from ebbtide.sources.crawl import post_files, stem_of
+from ebbtide.streaming.batches import BatchLog
+from ebbtide.streaming.ingest import COPY
 
 BUCKETS = 64
 
+_SUMS = ", ".join(f"s_{name} {kind}, c_{name} bigint" for name, kind in [
+    ("num_comments", "bigint"), ("score", "bigint"), ("upvote_ratio", "double"),
+    ("num_awards", "bigint"), ("num_crossposts", "bigint"), ("subscribers", "bigint")])
+_PARTS = (f"source_file string, {COPY} string, community string, period date, "
+          f"bot_unknown boolean, n_rows bigint, n_ids bigint, n_nsfw bigint, {_SUMS}, bucket int")
+_FILES = (f"source_file string, {COPY} string, header array<string>, named_flagged boolean, "
+          "named_unflagged boolean, buckets array<int>, merge_id bigint")
+_STATE = f"community string, period date, n_ids bigint, n_nsfw bigint, {_SUMS}, bucket int"
+_ALERTS = ("community string, year_week date, engagement bigint, historical_peak bigint, "
+           "rolling_avg double, bucket int")
+
 
 def bucket_of(community) -> "F.Column":
     return F.pmod(F.xxhash64(community), F.lit(BUCKETS)).cast("int")
@@ -33,136 +50,125 @@ class PanelStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    # ---------------------------------------------------------------- paths
-    @property
-    def state_path(self) -> str:
-        return f"{self.path}/state"
-
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.path}/files"
-
-    @property
-    def alerts_path(self) -> str:
-        return f"{self.path}/alerts"
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        self.log = BatchLog(spark, path)
 
     # ---------------------------------------------------------------- reads
-    def state(self) -> DataFrame | None:
-        if not self._exists(self.state_path):
-            return None
-        return self.spark.read.parquet(self.state_path)
-
-    def merged_files(self) -> DataFrame:
-        if not self._exists(self.ledger_path):
-            schema = T.StructType([T.StructField("file_path", T.StringType()),
-                                   T.StructField("merge_id", T.LongType())])
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.ledger_path)
+    def files(self, attempts: list[str] | None = None) -> DataFrame:
+        """The latest ledger entry of each crawl file seen so far."""
+        attempts = list(self.log.committed().values()) if attempts is None else attempts
+        entries = self.log.read("files", _FILES, attempts).drop("attempt")
+        return (entries.groupBy("source_file")
+                .agg(F.max_by(F.struct(*entries.columns), "merge_id").alias("entry"))
+                .select("entry.*"))
+
+    def _current(self, table: str, schema: str) -> DataFrame:
+        """Rows of each bucket from the last merge that touched it."""
+        done = self.log.committed()
+        entries = self.log.read("files", _FILES, list(done.values())).where("header IS NOT NULL")
+        latest = (entries.select(F.explode("buckets").alias("bucket"), "merge_id")
+                  .groupBy("bucket").agg(F.max("merge_id").alias("merge_id"))).collect()
+        buckets: dict[str, list[int]] = {}
+        for bucket, merge_id in latest:  # at most BUCKETS rows
+            buckets.setdefault(done[merge_id], []).append(bucket)
+        wanted = [(F.col("attempt") == a) & F.col("bucket").isin(b) for a, b in buckets.items()]
+        return (self.log.read(table, schema, list(buckets))
+                .where(reduce(lambda a, b: a | b, wanted, F.lit(False))).drop("attempt"))
+
+    def state(self) -> DataFrame:
+        return self._current("state", _STATE)
 
     def panel(self) -> DataFrame:
         """The weekly panel of everything merged so far."""
-        st = self.state()
-        if st is None:
-            raise FileNotFoundError(f"no panel stored under {self.path}")
-        return panel_from_state(st.drop("bucket", "merge_id"))
+        return panel_from_state(self.state())
 
     def alerts(self) -> DataFrame:
-        """Current collapse onsets (placeholder rows removed)."""
-        return (self.spark.read.parquet(self.alerts_path)
-                .filter(F.col("community").isNotNull()).drop("bucket"))
+        """Current collapse onsets, if all merges were made ``with_alerts``."""
+        return self._current("alerts", _ALERTS).drop("bucket")
 
     # ---------------------------------------------------------------- writes
-    def _overwrite_buckets(self, df: DataFrame, path: str) -> None:
-        """Replace the given buckets' partitions, one file per bucket.
-
-        State rows are per community-week, not per post, so gathering each
-        bucket into one task is cheap and keeps the store from filling with
-        one small file per write task and bucket."""
-        (df.repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(path))
-
     def merge(self, posts: DataFrame, source_files: DataFrame, merge_id: int,
               with_alerts: bool = False) -> list[int]:
-        """Merge the post rows of files not merged before; returns touched buckets.
-
-        ``posts`` may hold rows of any files; only rows of files in
-        ``source_files`` that the ledger does not list under another merge id
-        are used.  Merge ids must increase from one merge to the next.  The
-        ledger entry is written last, so a merge id found in the ledger
-        finished and running it again does nothing; a merge that stopped part
-        way skips the buckets it already wrote and completes the rest.
+        """Add post rows and file headers; returns the buckets worked out anew.
+
+        ``posts`` are rows of any crawl files.  If they have no column
+        ``landed_copy``, each merge counts as one copy of its files, so files
+        of an earlier merge add nothing.  ``source_files`` may hold headers of
+        these or of earlier rows.  Merge ids must increase from one merge to
+        the next, and a merge id that is complete does nothing again.
         """
-        if self._exists(f"{self.ledger_path}/merge={merge_id}"):
+        done = self.log.committed()
+        if merge_id in done:
             return []
-        done = self.merged_files().filter(F.col("merge_id") != merge_id).select("file_path")
-        in_batch = posts.select(F.col("source_file").alias("file_path")).distinct()
-        new_files = (post_files(source_files).join(in_batch, "file_path", "left_semi")
-                     .join(done, "file_path", "left_anti"))
-        rows = posts.join(new_files.select(F.col("file_path").alias("source_file")),
-                          "source_file", "left_semi")
-        delta = panel_state(rows, new_files).withColumn("bucket", bucket_of(F.col("community")))
-        staging = f"{self.path}/_staging/merge_id={merge_id}"
-        delta.write.mode("overwrite").parquet(staging)
-        delta = self.spark.read.parquet(staging)
-        touched = sorted(r[0] for r in delta.select("bucket").distinct().collect())
-        old = self.state()
-        if old is not None and touched:
-            old = old.filter(F.col("bucket").isin(touched))
-            applied = {r[0] for r in old.filter(F.col("merge_id") == merge_id)
-                       .select("bucket").distinct().collect()}
-            pending = [b for b in touched if b not in applied]
-        else:
-            pending = touched
-        if pending:
-            base = delta.filter(F.col("bucket").isin(pending)).drop("bucket")
-            if old is not None:
-                prev = old.filter(F.col("bucket").isin(pending)).drop("bucket", "merge_id")
-                merged = add_states(prev, base)
-            else:
-                merged = base
-            merged = merged.withColumns({"bucket": bucket_of(F.col("community")),
-                                         "merge_id": F.lit(merge_id).cast("long")})
-            out = f"{self.path}/_staging/merged_id={merge_id}"
-            merged.write.mode("overwrite").parquet(out)
-            self._overwrite_buckets(self.spark.read.parquet(out), self.state_path)
-        if with_alerts and touched:
-            self._refresh_alerts(touched, merge_id)
-        (new_files.select("file_path", F.lit(merge_id).cast("long").alias("merge_id"))
-         .write.mode("overwrite").parquet(f"{self.ledger_path}/merge={merge_id}"))
+        attempt = self.log.attempt(merge_id)
+        before, now = list(done.values()), [*done.values(), attempt]
+        if COPY not in posts.columns:
+            posts = posts.withColumn(COPY, F.lit(f"merge {merge_id}"))
+        target = F.coalesce("community", stem_of(F.col("source_file")))
+        parts = file_partials(posts, by=(COPY,)).withColumn("bucket", bucket_of(target))
+        # Partial sums are per file and week, not per post, so one task can
+        # gather a bucket, which keeps the store from filling with small files.
+        self.log.write(parts.repartition("bucket"), "parts", attempt, "bucket")
+
+        entries = self._changed_files(attempt, before, source_files)
+        self.log.write(entries.withColumn("merge_id", F.lit(merge_id).cast("long")),
+                       "files", attempt)
+        touched = sorted(r[0] for r in self.log.read("files", _FILES, [attempt])
+                         .where("header IS NOT NULL")
+                         .select(F.explode("buckets")).distinct().collect())
+        if touched:
+            self._write_state(touched, now, attempt)
+            if with_alerts:
+                self._write_alerts(attempt)
+        self.log.commit(attempt)
         return touched
 
-    def _refresh_alerts(self, buckets: list[int], merge_id: int) -> None:
-        """Recompute collapse onsets of every community in ``buckets``.
-
-        A late post can change any later flag of its community, so the whole
-        history of each touched community is relabelled and its alerts are
-        replaced, which retracts or moves revised alerts.  A touched bucket
-        left without onsets gets one placeholder row (null community) so that
-        its old alerts are overwritten too; readers skip placeholders.
+    def _changed_files(self, attempt: str, before: list[str], source_files: DataFrame) -> DataFrame:
+        """New ledger entries: files with new rows, and files that waited for
+        their header.  The first copy of a file stays its copy."""
+        named = F.col("community").isNotNull()
+        known = self.files(before).drop("merge_id")
+        first = F.coalesce("known_copy", F.min(COPY).over(Window.partitionBy("source_file")))
+        landed = (self.log.read("parts", _PARTS, [attempt]).groupBy("source_file", COPY)
+                  .agg(F.max(named & ~F.col("bot_unknown")).alias("named_flagged"),
+                       F.max(named & F.col("bot_unknown")).alias("named_unflagged"),
+                       F.collect_set("bucket").alias("buckets"))
+                  .join(known.select("source_file", F.col(COPY).alias("known_copy")),
+                        "source_file", "left")
+                  .withColumn("first", first).where(F.col(COPY) == F.col("first"))
+                  .drop("first", "known_copy")
+                  .withColumns({"header": F.lit(None).cast("array<string>"), "new": F.lit(True)}))
+        headers = (post_files(source_files).groupBy(F.col("file_path").alias("source_file"))
+                   .agg(F.min("header").alias("new_header")))
+        return (landed.unionByName(known.withColumn("new", F.lit(False)))
+                .groupBy("source_file", COPY)
+                .agg(F.max("header").alias("header"), F.max("new").alias("new"),
+                     F.max("named_flagged").alias("named_flagged"),
+                     F.max("named_unflagged").alias("named_unflagged"),
+                     F.array_distinct(F.flatten(F.collect_list("buckets"))).alias("buckets"))
+                .join(headers, "source_file", "left")
+                .where(F.col("new") | (F.col("header").isNull() & F.col("new_header").isNotNull()))
+                .withColumn("header", F.coalesce("header", "new_header"))
+                .drop("new", "new_header"))
+
+    def _write_state(self, buckets: list[int], attempts: list[str], attempt: str) -> None:
+        files = self.files(attempts).where("header IS NOT NULL")
+        parts = (self.log.read("parts", _PARTS, attempts).where(F.col("bucket").isin(buckets))
+                 .join(files.select("source_file", COPY, "named_flagged", "named_unflagged"),
+                       ["source_file", COPY]))
+        headers = files.select(F.col("source_file").alias("file_path"), "header")
+        state = state_of_partials(parts, headers).withColumn("bucket", bucket_of(F.col("community")))
+        self.log.write(state.repartition("bucket"), "state", attempt, "bucket")
+
+    def _write_alerts(self, attempt: str) -> None:
+        """Collapse onsets of every community in the buckets of ``attempt``.
+
+        A late post can change any later flag of its community, so its whole
+        history is labelled again, which retracts or moves revised alerts.
         """
-        st = self.spark.read.parquet(self.state_path).filter(F.col("bucket").isin(buckets))
-        panel = panel_from_state(st.drop("bucket", "merge_id"))
-        onsets = collapse_onsets(collapse.collapse_labels(panel)) \
-            .withColumn("bucket", bucket_of(F.col("community")))
-        holders = self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
-        placeholders = holders.select(
-            F.lit(None).cast("string").alias("community"),
-            F.lit(None).cast("date").alias("year_week"),
-            F.lit(None).cast("bigint").alias("engagement"),
-            F.lit(None).cast("bigint").alias("historical_peak"),
-            F.lit(None).cast("double").alias("rolling_avg"), "bucket")
-        out = f"{self.path}/_staging/alerts_id={merge_id}"
-        onsets.unionByName(placeholders).write.mode("overwrite").parquet(out)
-        self._overwrite_buckets(self.spark.read.parquet(out), self.alerts_path)
+        panel = panel_from_state(self.log.read("state", _STATE, [attempt]))
+        onsets = collapse_onsets(collapse.collapse_labels(panel))
+        self.log.write(onsets.withColumn("bucket", bucket_of(F.col("community")))
+                       .repartition("bucket"), "alerts", attempt, "bucket")
 
 
 def collapse_onsets(flags: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Each micro-batch is merged into a :class:`PanelStore` with the batch id as the
 merge id: the stream checkpoint replays an unfinished batch with the same id
-and files, and the store skips what that id already wrote.  Late posts need
-no watermark: a post merged months after its week adds to that week's state,
-and its community's alerts are recomputed.
+and files, and the store counts each id once.  Late posts need no watermark: a
+post merged months after its week adds to that week's state, and its
+community's alerts are recomputed.  Headers that arrive after their posts
+enter with the next batch, or through ``PanelStore.merge`` with no posts.
 """
 
 from __future__ import annotations

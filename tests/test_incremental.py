@@ -4,15 +4,17 @@ import datetime as dt
 import glob
 import os
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.jobs import incremental
 from ebbtide.operators import collapse, panels
 from ebbtide.schema import POST_SCHEMA, SOURCE_FILE_SCHEMA
 from ebbtide.sources import crawl
-from ebbtide.streaming.ingest import PostTable, start_incremental_ingest
+from ebbtide.streaming.ingest import COPY, PostTable, start_incremental_ingest
 from ebbtide.streaming.panel_store import PanelStore, collapse_onsets
 from ebbtide.streaming.panel_stream import start_panel_stream
 from tests.compare import assert_matches
@@ -55,7 +57,7 @@ def small_crawl(spark):
 
 
 def rows_of(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_upsert_equals_batch_and_is_idempotent(spark):
@@ -73,15 +75,16 @@ def test_merge_rewrites_only_touched_buckets(spark):
     path = tempfile.mkdtemp(prefix="ebbtide-store-")
     store = PanelStore(spark, path)
     store.merge(posts, files.filter(F.col("modified_utc") <= ts(10)), merge_id=0)
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/state/*/*.parquet")}
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/state/*/*/*.parquet")}
     touched = store.merge(posts, files, merge_id=1)
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/state/*/*.parquet")}
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/state/*/*/*.parquet")}
     alpha = store.state().filter(F.col("community") == "alpha").select("bucket").first()[0]
     assert touched == [alpha]
-    untouched = [p for p in before if f"bucket={alpha}/" not in p]
-    assert untouched and all(after.get(p) == before[p] for p in untouched)
-    # A finished merge id runs again as a no-op.
+    assert before and all(after.get(p) == before[p] for p in before)
+    assert all(f"bucket={alpha}/" in p for p in after if p not in before)
+    # A finished merge id runs again as a no-op, and files merged again add nothing.
     assert store.merge(posts, files, merge_id=1) == []
+    assert store.merge(posts, files, merge_id=2) == []
     assert rows_of(store.panel()) == rows_of(panels.weekly_panel(posts, files))
 
 
@@ -90,13 +93,13 @@ def test_replayed_merge_counts_files_once(spark):
     path = tempfile.mkdtemp(prefix="ebbtide-store-")
     store = PanelStore(spark, path)
     store.merge(posts, files.filter(F.col("modified_utc") <= ts(10)), merge_id=0)
+    before = rows_of(store.panel())
     store.merge(posts, files, merge_id=1)
-    # Simulate a merge that wrote its buckets but stopped before its ledger
-    # entry: drop the entry and replay the same id.
-    ledger = spark.read.parquet(f"{path}/files/merge=1")
-    ledger.write.mode("overwrite").parquet(f"{path}/_saved_ledger")
-    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.fullyDelete(
-        spark.sparkContext._jvm.java.io.File(f"{path}/files/merge=1"))
+    # A merge that wrote everything but its commit: nothing of it shows, and
+    # the same id runs again.
+    [commit] = glob.glob(f"{path}/commits/1-*")
+    os.remove(commit)
+    assert rows_of(store.panel()) == before
     store.merge(posts, files, merge_id=1)
     assert rows_of(store.panel()) == rows_of(panels.weekly_panel(posts, files))
 
@@ -151,9 +154,70 @@ def test_ingest_stream_adds_each_file_once(spark):
     _land(spark, posts, files, landing, 0)
     _land(spark, posts, files.filter(F.col("file_path") == "crawl/b2/beta.csv"), landing, 10)
     for _ in range(2):
-        start_incremental_ingest(spark, landing, files, f"{run}/posts", f"{run}/ckpt",
+        start_incremental_ingest(spark, landing, f"{run}/posts", f"{run}/ckpt",
                                  files_per_batch=2).awaitTermination()
-    got = PostTable(spark, f"{run}/posts").rows()
+    got = PostTable(spark, f"{run}/posts").rows(files)
+    assert rows_of(got) == rows_of(crawl.conformed_posts(posts, files))
+
+
+def hard_deliveries(spark):
+    """Batches of (rows, landed copy): a path twice in one batch, a file in two
+    parts whose first names no community, and a repeat after both."""
+    posts, files = small_crawl(spark)
+    beta, alpha = "crawl/b2/beta.csv", "crawl/b1/alpha.csv"
+    unnamed = [post(f"u{i}", 7 * i, None, 5, "crawl/b5/delta.csv") for i in range(3)]
+    named = [post("n0", 1, "delta", 7, "crawl/b5/delta.csv"),
+             post("n1", 8, "other", 7, "crawl/b5/delta.csv")]
+    delta = spark.createDataFrame(unnamed + named, POST_SCHEMA)
+    files = files.union(spark.createDataFrame(
+        [("crawl/b5/delta.csv", HEADER, 10, ts(61)),
+         ("crawl/b6/bad.csv", ["id"], 10, ts(62))], SOURCE_FILE_SCHEMA))
+    bad = spark.createDataFrame([post("x", 1, "bad", 1, "crawl/b6/bad.csv")], POST_SCHEMA)
+    of = lambda path: posts.where(F.col("source_file") == path)
+    first_half = F.col("id").isin("a0", "a1", "a2")
+    batches = [
+        [(of(beta), "one"), (of(beta), "two"), (of(alpha).where(first_half), "one"),
+         (delta.where("community IS NULL"), "one")],
+        [(of(alpha).where(~first_half), "one"), (of(alpha), "two"), (bad, "two")],
+        [(posts.where(~F.col("source_file").isin(alpha, beta)), "three"),
+         (delta.where("community IS NOT NULL"), "one"), (delta, "three")],
+    ]
+    return posts.union(delta).union(bad), files, [
+        reduce(DataFrame.union, [rows.withColumn(COPY, F.lit(copy)) for rows, copy in batch])
+        for batch in batches]
+
+
+def test_parts_and_repeats_in_any_batch_equal_the_whole_ingest(spark):
+    posts, files, batches = hard_deliveries(spark)
+    table = PostTable(spark, tempfile.mkdtemp(prefix="ebbtide-ingest-"))
+    for i, batch in enumerate(batches):
+        table.append_batch(batch, i)
+        table.append_batch(batch, i)
+    assert rows_of(table.rows(files)) == rows_of(crawl.conformed_posts(posts, files))
+    assert [r.file_path for r in table.rejected(files).collect()] == ["crawl/b6/bad.csv"]
+
+
+@pytest.mark.parametrize("headers_last", [False, True])
+def test_parts_repeats_and_late_headers_equal_the_whole_panel(spark, headers_last):
+    posts, files, batches = hard_deliveries(spark)
+    store = PanelStore(spark, tempfile.mkdtemp(prefix="ebbtide-store-"))
+    early = files.where(F.col("modified_utc") < ts(2)) if headers_last else files
+    for i, batch in enumerate(batches):
+        store.merge(batch, early, i, with_alerts=True)
+    store.merge(batches[0].limit(0), files, len(batches), with_alerts=True)
+    batch = panels.weekly_panel(posts, files)
+    assert rows_of(store.panel()) == rows_of(batch)
+    assert rows_of(store.alerts()) == rows_of(collapse_onsets(collapse.collapse_labels(batch)))
+
+
+def test_files_of_a_landed_folder_are_one_copy(spark):
+    posts, files = small_crawl(spark)
+    run = tempfile.mkdtemp(prefix="ebbtide-ingest-")
+    posts.repartition(5).write.parquet(f"{run}/landing/first")
+    posts.repartition(3).write.parquet(f"{run}/landing/second")
+    start_incremental_ingest(spark, f"file:{run}/landing/", f"{run}/posts", f"{run}/ckpt",
+                             files_per_batch=2).awaitTermination()
+    got = PostTable(spark, f"{run}/posts").rows(files)
     assert rows_of(got) == rows_of(crawl.conformed_posts(posts, files))
 
 
