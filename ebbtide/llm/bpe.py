@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from ebbtide.session import ship_package
 CHUNK = 256
 #: Words whose tokens a worker remembers, and their greatest length.
 REMEMBERED, REMEMBERED_LENGTH = 100_000, 64
+#: Bytes of text that a worker encodes and decodes before it hands on the result.
+PIECE = 1 << 21
 
 # Unicode white space, which is what \s means in tokenizer files.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -245,6 +248,15 @@ def _definition(docs: DataFrame, path: str | None) -> str:
         return file.read()
 
 
+def _pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in slices of about ``PIECE`` bytes; a longer text is one slice."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False),
+                     dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // PIECE, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield texts.slice(start, end - start)
+
+
 def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     parts, ends = [], [0]
     for text in texts:
@@ -307,7 +319,8 @@ def round_trip(docs: DataFrame, text_col: str = "text", ids_col: str = "ids", de
             ids = _encoded(tokenizer, texts)
             return pa.StructArray.from_arrays([ids, _decoded(tokenizer, ids)], ["ids", "decoded"])
 
-        return map(coded, batches)  # which, unlike a loop, holds no batch while it waits for the next
+        # Unlike a loop, these hold no batch while they wait for the next.
+        return map(coded, itertools.chain.from_iterable(map(_pieces, batches)))
 
     coded = docs.withColumn(both, code(F.col(text_col)))
     return coded.withColumns({ids_col: F.col(both)["ids"], decoded_col: F.col(both)["decoded"]}).drop(both)

@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -65,3 +66,13 @@ def test_round_trip_in_one_step(documents):
     at_once = bpe.round_trip(docs)
     assert at_once.columns == apart.columns
     assert sorted(at_once.collect(), key=str) == sorted(apart.collect(), key=str)
+
+
+def test_pieces_hold_all_texts():
+    long = "é" * bpe.PIECE
+    texts = pa.array(["", None, "a" * (bpe.PIECE // 2), "b" * (bpe.PIECE // 2 - 1), "c", long, None, long, ""])
+    pieces = list(bpe._pieces(texts))
+    assert len(pieces) > 3
+    assert pa.chunked_array(pieces).to_pylist() == texts.to_pylist()
+    assert all(p.nbytes < 2 * bpe.PIECE or max(map(len, filter(None, p.to_pylist()))) >= bpe.PIECE for p in pieces)
+    assert list(bpe._pieces(texts[:0])) == []
