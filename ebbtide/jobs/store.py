@@ -8,7 +8,9 @@ so later jobs neither recompute the post scan nor carry its plan.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,11 @@ def _fingerprint(spark: SparkSession, root: str) -> str:
     return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
 
 
+def _drop(spark: SparkSession, table: str) -> None:
+    if spark.sparkContext._jsc is not None:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 class Snapshot:
     """One input folder and the tables derived from it in this session."""
 
@@ -64,6 +71,22 @@ class Snapshot:
             _written[key] = path
         return self.spark.read.parquet(path)
 
+    def bucketed(self, name: str, column: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Like ``stored``, with equal values of ``column`` in the same bucket, so
+        that such tables join on it without a shuffle.
+
+        Only catalog tables have buckets; the entry goes when the program ends.
+        """
+        key = (self.spark.sparkContext.applicationId, self.version, name)
+        if key not in _written:
+            table = f"{name}_{uuid.uuid4().hex}"
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            (build().repartition(buckets, column).write.bucketBy(buckets, column)
+             .option("path", f"{self.path(name)}/{table}").saveAsTable(table))
+            atexit.register(_drop, self.spark, table)
+            _written[key] = table
+        return self.spark.table(_written[key])
+
     def model(self, name: str, fit: Callable[[], object], loader) -> object:
         """Fit a model once per session, save it under ``models/<name>`` and
         return the reloaded model."""

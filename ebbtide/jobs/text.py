@@ -20,12 +20,18 @@ def eligible_of(s: Snapshot) -> DataFrame:
     return s.stored("eligible_texts", lambda: text.eligible_texts(t.posts, t.source_files))
 
 
+def keys_of(s: Snapshot) -> DataFrame:
+    """Ids and weeks of all eligible texts, in the buckets of the two tables below."""
+    t = s.tables
+    return s.bucketed("text_keys", "id", lambda: text.text_keys(text.eligible_texts(t.posts, t.source_files)))
+
+
 def toxicity_of(s: Snapshot) -> DataFrame:
-    return s.stored("post_toxicity", lambda: text.post_toxicity(s.tables.post_scores))
+    return s.bucketed("post_toxicity", "id", lambda: text.post_toxicity(s.tables.post_scores))
 
 
 def vectors_of(s: Snapshot) -> DataFrame:
-    return s.stored("post_vectors_by_id", lambda: text.post_vectors_by_id(s.tables.post_vectors))
+    return s.bucketed("post_vectors_by_id", "id", lambda: text.post_vectors_by_id(s.tables.post_vectors))
 
 
 def eligible_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +65,7 @@ def post_toxicity_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_toxicity_of(s: Snapshot) -> DataFrame:
-    return text.weekly_toxicity(eligible_of(s), toxicity_of(s))
+    return text.weekly_toxicity(keys_of(s), toxicity_of(s))
 
 
 def weekly_toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -70,12 +76,11 @@ def weekly_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def weekly_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Mean embedding of all eligible texts per community-week."""
     s = snap(spark, root)
-    return text.weekly_centroids(eligible_of(s), vectors_of(s))
+    return text.weekly_centroids(keys_of(s), vectors_of(s))
 
 
 def drift_of(s: Snapshot) -> DataFrame:
-    eligible = eligible_of(s)
-    return text.topic_drift(eligible, text.weekly_centroids(eligible, vectors_of(s)))
+    return text.topic_drift(keys_of(s), text.weekly_centroids(keys_of(s), vectors_of(s)))
 
 
 def topic_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -83,9 +88,16 @@ def topic_drift(spark: SparkSession, root: str) -> DataFrame:
     return drift_of(snap(spark, root))
 
 
+def sampled_keys_of(s: Snapshot) -> DataFrame:
+    """Ids and weeks of the texts that ``sample_texts_per_week`` returns."""
+    t = s.tables
+    return s.bucketed("sampled_text_keys", "id", lambda: text.text_keys(text.sample_per_week(
+        text.eligible_texts(t.posts, t.source_files), SAMPLE_SIZE, SAMPLE_SEED)))
+
+
 def text_features_of(s: Snapshot) -> DataFrame:
     return s.stored("weekly_text_features", lambda: text.weekly_text_features(
-        sampled_of(s), toxicity_of(s), vectors_of(s)))
+        sampled_keys_of(s), toxicity_of(s), vectors_of(s)))
 
 
 def weekly_text_features(spark: SparkSession, root: str) -> DataFrame:

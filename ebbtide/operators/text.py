@@ -59,12 +59,26 @@ def sample_per_week(eligible: DataFrame, n: int = 100, seed: int = 42) -> DataFr
     The order key depends only on row values, so the choice does not depend
     on partitioning; identical rows are interchangeable.  ``row_number <= n``
     plans as a per-partition group limit before the shuffle, so a hot
-    community-week sends at most ``n`` rows per map task.
+    community-week sends at most ``n`` rows per map task.  Texts are hashed
+    before it, so a caller that drops them shuffles none.
     """
-    key = F.xxhash64(F.lit(seed), "id", "text", "source_file")
-    w = Window.partitionBy(*KEYS).orderBy(key, "id", "text", "source_file")
-    return (eligible.withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") <= n).drop("_rn"))
+    order = {name: F.xxhash64(F.lit(start), "id", "text", "source_file")
+             for name, start in (("_key", seed), ("_tie", ~seed))}
+    w = Window.partitionBy(*KEYS).orderBy(*order)
+    return (eligible.withColumns(order).withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") <= n).drop("_rn", *order))
+
+
+def text_keys(eligible: DataFrame) -> DataFrame:
+    """Id and week of each text, with the number of rows that share both
+    (``copies``).  Texts without an id become one row per community-week."""
+    return eligible.groupBy("id", *KEYS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _keys_of(texts: DataFrame) -> DataFrame:
+    """``texts`` as they are if they come from ``text_keys``, else one copy each."""
+    copies = F.col("copies") if "copies" in texts.columns else F.lit(1)
+    return texts.select("id", *KEYS, copies.alias("copies"))
 
 
 def post_toxicity(post_scores: DataFrame) -> DataFrame:
@@ -96,20 +110,26 @@ def lookup_by_id(rows: DataFrame, table: DataFrame, how: str = "left") -> DataFr
     return keyed.unionByName(unkeyed)
 
 
-def weekly_toxicity(eligible: DataFrame, toxicity: DataFrame) -> DataFrame:
-    """Mean toxicity of the rows of each community-week (0 for unscored rows)."""
-    scored = lookup_by_id(eligible.select("id", *KEYS), toxicity)
+def weekly_toxicity(texts: DataFrame, toxicity: DataFrame) -> DataFrame:
+    """Mean toxicity of the texts of each community-week (0 for unscored ones).
+
+    ``texts`` are eligible texts or their ``text_keys``.
+    """
+    scored = lookup_by_id(_keys_of(texts), toxicity)
+    total = F.sum(F.coalesce("toxicity", F.lit(0.0)) * F.col("copies"))
     return scored.groupBy(*KEYS).agg(
-        F.avg(F.coalesce("toxicity", F.lit(0.0))).alias("avg_toxicity"),
-        F.count(F.lit(1)).alias("text_count"))
+        (total / F.sum("copies")).alias("avg_toxicity"), F.sum("copies").alias("text_count"))
 
 
-def weekly_centroids(eligible: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Element-wise mean embedding of each community-week's rows with a vector."""
-    joined = lookup_by_id(eligible.select("id", *KEYS), vectors, "inner")
+def weekly_centroids(texts: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Element-wise mean embedding of each community-week's texts with a vector.
+
+    ``texts`` are eligible texts or their ``text_keys``.
+    """
+    joined = lookup_by_id(_keys_of(texts), vectors, "inner")
     return (joined.groupBy(*KEYS)
-            .agg(Summarizer.mean(array_to_vector("embedding")).alias("_c"),
-                 F.count(F.lit(1)).alias("vector_count"))
+            .agg(Summarizer.mean(array_to_vector("embedding"), F.col("copies").cast("double")).alias("_c"),
+                 F.sum("copies").alias("vector_count"))
             .select(*KEYS, vector_to_array("_c").alias("centroid"), "vector_count"))
 
 

@@ -5,7 +5,9 @@ children, prediction and training row count) as Parquet under ``data``.  The
 nodes are read with Spark, packed per tree (the ensemble is model-sized, a
 few thousand nodes) and broadcast; ``mapInPandas`` then computes the SHAP
 values of each row with the polynomial-time algorithm of Lundberg et al.
-(2018, Algorithm 2), using node row counts as the cover.
+(2018, Algorithm 2), using node row counts as the cover.  The values of an
+ensemble are the sums of those of its trees, so each task takes one row with one
+group of trees, and few rows keep all cores busy too.
 
 MLlib's boosted classifier predicts ``p = sigmoid(2 * margin)`` with
 ``margin = sum_t weight_t * tree_t(x)``, so attributions and the base value in
@@ -15,13 +17,15 @@ log-odds are twice the weighted per-tree values.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ebbtide.schema import KEYS
 from ebbtide.session import ship_package
 
+#: Trees that a task applies to one row at a time.
+TREES_PER_GROUP = 10
+
 
 class Tree:
     """One regression tree as arrays indexed by node id (root 0)."""
@@ -133,37 +137,33 @@ def explain_rows(rows: DataFrame, trees: list[Tree], tree_weights: list[float],
                  names: list[str], log_odds_scale: float = 2.0) -> DataFrame:
     """Per row and feature: SHAP value in log-odds and the base value.
 
-    ``rows`` has (community, year_week, features).  The law
-    ``base_value + sum(values) = log-odds`` holds per row.
+    ``rows`` has (community, year_week, features), one row for each community
+    and week.  The law ``base_value + sum(values) = log-odds`` holds per row.
     """
     spark = rows.sparkSession
     ship_package(spark)
     weights = [float(w) * log_odds_scale for w in tree_weights]
     base = float(sum(w * t.expected_value() for w, t in zip(weights, trees)))
-    packed = spark.sparkContext.broadcast((trees, weights, base, list(names)))
-    schema = T.StructType([
-        T.StructField("community", T.StringType()), T.StructField("year_week", T.DateType()),
-        T.StructField("feature", T.StringType()), T.StructField("value", T.DoubleType()),
-        T.StructField("base_value", T.DoubleType())])
+    packed = spark.sparkContext.broadcast((trees, weights))
+    groups = max(1, -(-len(trees) // TREES_PER_GROUP))
 
     def run(batches):
-        ts, ws, b, ns = packed.value
+        ts, ws = packed.value
         for pdf in batches:
-            out = {"community": [], "year_week": [], "feature": [], "value": [],
-                   "base_value": []}
-            for comm, week, feats in zip(pdf["community"], pdf["year_week"], pdf["features"]):
-                x = np.asarray(feats, dtype=np.float64)
-                phi = np.zeros(len(ns))
-                for t, w in zip(ts, ws):
-                    tree_shap(t, x, phi, w)
-                out["community"] += [comm] * len(ns)
-                out["year_week"] += [week] * len(ns)
-                out["feature"] += ns
-                out["value"] += phi.tolist()
-                out["base_value"] += [b] * len(ns)
-            yield pd.DataFrame(out)
-
-    return rows.select("community", "year_week", "features").mapInPandas(run, schema)
+            values = np.zeros((len(pdf), len(names)))
+            for phi, x, group in zip(values, pdf["features"], pdf["tree_group"]):
+                for t, w in zip(ts[group::groups], ws[group::groups]):
+                    tree_shap(t, np.asarray(x, dtype=np.float64), phi, w)
+            yield pdf[KEYS].assign(phi=list(values))
+
+    parts = rows.select(*KEYS, "features", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("tree_group"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (parts.repartition(tasks, *KEYS, "tree_group")
+            .mapInPandas(run, "community string, year_week date, phi array<double>")
+            .select(*KEYS, F.posexplode("phi").alias("place", "part"))
+            .groupBy(*KEYS, "place").agg(F.sum("part").alias("value"))
+            .select(*KEYS, F.element_at(F.array(*map(F.lit, names)), F.col("place") + 1).alias("feature"),
+                    "value", F.lit(base).alias("base_value")))
 
 
 def sample_rows(df: DataFrame, n: int = 200, seed: int = 42) -> DataFrame:
