@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.session import work_dir
@@ -52,3 +52,22 @@ def chambers(nodes: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
              .select(*keys, "community", F.coalesce("component", "community").alias("chamber")))
     sizes = named.groupBy(*keys, "chamber").agg(F.count("*").alias("chamber_size"))
     return named.join(sizes, [*keys, "chamber"]).select(*keys, "community", "chamber", "chamber_size")
+
+
+def chamber_flows(named: DataFrame) -> DataFrame:
+    """How the chambers of each week but the first came from those of the week
+    before: one row per pair that shares communities.
+
+    ``named`` comes from ``chambers`` by week and has every community in every
+    week.  A chamber ``splits`` if some of its members went elsewhere, and
+    ``merges`` if some came from elsewhere; equal names mean nothing.
+    """
+    weeks = Window.partitionBy("community").orderBy("year_week")
+    pairs = named.select(
+        "year_week", F.lag("chamber").over(weeks).alias("from_chamber"), F.col("chamber").alias("to_chamber"),
+        F.lag("chamber_size").over(weeks).alias("from_size"), F.col("chamber_size").alias("to_size"))
+    return (pairs.where("from_chamber IS NOT NULL")
+            .groupBy("year_week", "from_chamber", "to_chamber")
+            .agg(F.count("*").alias("members"), F.max("from_size").alias("from_size"), F.max("to_size").alias("to_size"))
+            .withColumns({"splits": F.col("members") < F.col("from_size"),
+                          "merges": F.col("members") < F.col("to_size")}))
