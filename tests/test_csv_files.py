@@ -78,3 +78,22 @@ def test_panel_of_imported_files(spark, save, tmp_path):
     panel.import_crawl_csv(spark, folder, root)
     rows = panel.weekly_panel(spark, root).collect()
     assert [(r.community, str(r.year_week), r.post_count, r.total_comments) for r in rows] == [("A", "2020-05-04", 1, 3)]
+
+
+def test_files_are_listed_without_a_driver_call_for_each(spark, save, monkeypatch):
+    for i in range(20):
+        folder = save(f"b{i}/x.csv", f"id,created_utc\nt{i},2020-01-01\n")
+    calls = []
+    client = type(spark.sparkContext._gateway._gateway_client)
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda self, *a, **k: calls.append(a) or send(self, *a, **k))
+
+    def calls_of_snapshot():
+        calls.clear()
+        panel.snap(spark, folder)
+        return sum(not a[0].startswith("m\n") for a in calls)  # but those that let go of objects
+
+    before = calls_of_snapshot()
+    for i in range(20, 60):
+        save(f"b{i}/x.csv", f"id,created_utc\nt{i},2020-01-01\n")
+    assert calls_of_snapshot() < before + 40
