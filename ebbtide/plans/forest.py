@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,9 +117,10 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.withColumn("key", F.xxhash64("community", "year_week"))
 
 
-def _rows(df: DataFrame) -> DataFrame:
+def _rows(df: DataFrame, most_tasks: int | None = None) -> DataFrame:
     rows = _keyed(df).select("key", F.col("label").cast("tinyint").alias("label"), "features")
-    return rows.repartition(max(1, df.count() // TASK_ROWS), "key")
+    tasks = max(1, df.count() // TASK_ROWS)
+    return rows.repartition(min(tasks, most_tasks or tasks), "key")
 
 
 def _read(batch: pa.RecordBatch, cuts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,25 +168,30 @@ def grow_tops(train: DataFrame, cuts: list[np.ndarray], weights: dict[int, float
     nodes = [[tree, -1, 0, 0, math.nan, 0.0] for tree in range(TREES)]
     # Nodes that need a split, with the first of the candidates to try.
     todo = dict.fromkeys(range(TREES), 0) if train.count() > BRANCH_ROWS else {}
-    rows = _rows(train)
-    while todo:
-        splits = _best_splits(rows, cuts, nodes, todo, tried, costs)
-        after: dict[int, int] = {}
-        for node, feature, cut, gain, left, total in sorted(splits):
-            left, total = np.array(left), np.array(total)
-            if gain >= 0 and total.min() > 0:
-                nodes[node][1:4], nodes[node][5] = [feature, cut, len(nodes)], gain
-                for counts in (left, total - left):
-                    large = counts.sum() > BRANCH_ROWS
-                    if large and counts.min() > 0:
-                        after[len(nodes)] = 0
-                    nodes.append([nodes[node][0], -1, 0, 0,
-                                  float(_share(counts, costs)) if large and not counts.min() else math.nan, 0.0])
-            elif total.min() > 0 and todo[node] + tried < n_features:
-                after[node] = todo[node] + tried
-            else:
-                nodes[node][4] = float(_share(total, costs))
-        todo = after
+    # Each task counts for all nodes, so more tasks than cores would only add
+    # counts to shuffle.  All levels read the same rows, which are dealt once.
+    rows = _rows(train, train.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.DISK_ONLY)
+    try:
+        while todo:
+            splits = _best_splits(rows, cuts, nodes, todo, tried, costs)
+            after: dict[int, int] = {}
+            for node, feature, cut, gain, left, total in sorted(splits):
+                left, total = np.array(left), np.array(total)
+                if gain >= 0 and total.min() > 0:
+                    nodes[node][1:4], nodes[node][5] = [feature, cut, len(nodes)], gain
+                    for counts in (left, total - left):
+                        large = counts.sum() > BRANCH_ROWS
+                        if large and counts.min() > 0:
+                            after[len(nodes)] = 0
+                        nodes.append([nodes[node][0], -1, 0, 0,
+                                      float(_share(counts, costs)) if large and not counts.min() else math.nan, 0.0])
+                elif total.min() > 0 and todo[node] + tried < n_features:
+                    after[node] = todo[node] + tried
+                else:
+                    nodes[node][4] = float(_share(total, costs))
+            todo = after
+    finally:
+        rows.unpersist()
     return train.sparkSession.createDataFrame([(i, *n) for i, n in enumerate(nodes)], _TOPS)
 
 

@@ -41,6 +41,16 @@ def test_upper_nodes_stay_few_and_branches_small(spark, rows, monkeypatch):
     assert again[2].exceptAll(branches).isEmpty()
 
 
+def test_more_rows_do_not_add_counts_to_shuffle(spark, rows, monkeypatch):
+    monkeypatch.setattr(forest, "BRANCH_ROWS", 1000)
+    monkeypatch.setattr(forest, "TASK_ROWS", 50)
+    read, split = [], forest._best_splits
+    monkeypatch.setattr(forest, "_best_splits", lambda dealt, *rest: read.append(
+        (dealt.rdd.getNumPartitions(), dealt.is_cached)) or split(dealt, *rest))
+    forest.grow_tops(rows, [np.linspace(0, 1, 9)[1:-1]] * 6, WEIGHTS)
+    assert len(read) > 1 and set(read) == {(spark.sparkContext.defaultParallelism, True)}
+
+
 def test_branch_ends_in_pure_leaves():
     rng = np.random.default_rng(1)
     x = np.unique(rng.integers(0, forest.BINS, (500, 7), np.uint8), axis=0)
