@@ -8,9 +8,9 @@ from ebbtide.jobs.models import boosted_of, collapse_risk_timeline
 from ebbtide.jobs.panel import flags_table, model_table_of, row_split_of, snap, weekly_panel_table
 from ebbtide.jobs.store import Snapshot
 from ebbtide.jobs.text import drift_of, eligible_of, weekly_toxicity_of
-from ebbtide.operators import early_signs, scaling
+from ebbtide.operators import early_signs, scaling, splits
 from ebbtide.plans import models
-from ebbtide.schema import FEATURES_28, KEYS
+from ebbtide.schema import FEATURES_28
 
 
 def signals_of(s: Snapshot) -> DataFrame:
@@ -38,7 +38,7 @@ def next_week_risk(spark: SparkSession, root: str) -> DataFrame:
     s = snap(spark, root)
 
     def build() -> DataFrame:
-        train = model_table_of(s).join(row_split_of(s).where("split = 'train'"), KEYS)
+        train = splits.with_split(model_table_of(s), row_split_of(s)).where("split = 'train'")
         scaled = scaling.scaled_array(FEATURES_28, scaling.fit_scaler(train, FEATURES_28))
         weeks = early_signs.coming_weeks(weekly_panel_table(s), flags_table(s))
         return models.coming_risk(boosted_of(s), weeks.withColumn("features", scaled))

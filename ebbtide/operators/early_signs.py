@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.text import WORD_PATTERN, words
 from ebbtide.operators.collapse import FLAGS_CTES, by_community, engagement
 from ebbtide.operators.text import ELIGIBLE_CTES
+from ebbtide.plans.joins import join_weeks
 from ebbtide.schema import KEYS, LAG_BASE, LAGS, TEXT_COLUMNS, WEEKLY_PANEL_COLUMNS
 
 ONSET_VARIABLES = ["engagement", "total_awards", "total_crossposts", "avg_score", *TEXT_COLUMNS]
@@ -79,10 +80,9 @@ def tipping_points(toxicity: DataFrame, least: int = 4, margin: float = 1e-9) ->
 def with_signals(panel: DataFrame, flags: DataFrame, toxicity: DataFrame, drift: DataFrame) -> DataFrame:
     """The panel with the collapse flag and both text signals of each week,
     which are 0 for weeks without texts."""
-    return (panel.join(flags.select(*KEYS, "is_collapsed"), KEYS)
-            .join(toxicity.select(*KEYS, "avg_toxicity"), KEYS, "left")
-            .join(drift.select(*KEYS, "topic_drift"), KEYS, "left")
-            .fillna(0.0, subset=TEXT_COLUMNS))
+    weeks = join_weeks(panel, flags.select(*KEYS, "is_collapsed"))
+    weeks = join_weeks(weeks, toxicity.select(*KEYS, "avg_toxicity"), "left")
+    return join_weeks(weeks, drift.select(*KEYS, "topic_drift"), "left").fillna(0.0, subset=TEXT_COLUMNS)
 
 
 def onset_profile(weeks: DataFrame, rows_before: int = 4) -> DataFrame:
@@ -118,7 +118,7 @@ def coming_weeks(panel: DataFrame, flags: DataFrame) -> DataFrame:
     ``is_collapsed`` are those of the last row.
     """
     place = F.row_number().over(Window.partitionBy("community").orderBy(F.desc("year_week")))
-    last = (panel.join(flags.select(*KEYS, "is_collapsed"), KEYS)
+    last = (join_weeks(panel, flags.select(*KEYS, "is_collapsed"))
             .withColumn("place", place).where(F.col("place") <= max(LAGS)))
     return last.groupBy("community").agg(
         F.max("year_week").alias("last_week"),

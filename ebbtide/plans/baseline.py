@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.operators.collapse import by_community
 from ebbtide.operators.splits import SPLIT_CTES
+from ebbtide.plans.joins import join_weeks
 
 
 def persistence_scores(flags: DataFrame, split: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def persistence_scores(flags: DataFrame, split: DataFrame) -> DataFrame:
         F.lag("historical_peak").over(w).alias("_pk"),
         F.lag("is_collapsed").over(w).alias("_flag"))
     test = split.filter(F.col("split") == "test").select("community", "year_week")
-    df = test.join(prev, ["community", "year_week"])
+    df = join_weeks(test, prev)
     prob = F.when(F.col("_pk") == 0, F.lit(0.0)).otherwise(F.lit(1.0) - F.col("_ra") / F.col("_pk"))
     return df.select("community", "year_week", F.col("is_collapsed").alias("label"),
                      F.col("_flag").cast("int").alias("prediction"),
