@@ -358,7 +358,7 @@ def score(df: DataFrame, cuts: list[np.ndarray], tops: DataFrame, branches: Data
               .applyInArrow(in_branch, "key long, share double")
               .unionAll(_rows(df).mapInArrow(in_tops, "key long, share double")))
     chance = shares.groupBy("key").agg((F.sum("share") / TREES).alias("probability"))
-    return _keyed(df).join(chance, "key").select(
+    return _keyed(df).join(chance.hint("merge"), "key").select(
         "community", "year_week", F.col("label").cast("int").alias("label"),
         (F.col("probability") > 0.5).cast("int").alias("prediction"), "probability")
 
